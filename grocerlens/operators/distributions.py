@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grocerlens.functions import by_key, dec, profit_margin, rounded, rounded_mean
+from grocerlens.functions.duckdb_sql import MARGIN_SQL, mean_sql, round_sql
 
 MAX_BUCKETS = 16384
 
@@ -123,3 +124,25 @@ def whale_orders(df: DataFrame, min_sales: int | Decimal = 2000, k: int = 20) ->
             "category",
         )
     )
+
+
+# Reference SQL (DuckDB) stating what each report returns, used by the tests.
+
+SALES_SUMMARY_SQL = f"""
+WITH r AS (SELECT sales, ROW_NUMBER() OVER (ORDER BY sales ASC NULLS FIRST) AS rk FROM grocery_orders),
+n AS (SELECT COUNT(*) AS n FROM grocery_orders),
+e AS (SELECT 1 * (n // 4) + LEAST(1, n % 4) AS e1, 3 * (n // 4) + LEAST(3, n % 4) AS e3 FROM n)
+SELECT {round_sql("MIN(sales)", 2)} AS min_sales,
+       {round_sql("(SELECT sales FROM r, e WHERE rk = e1)", 2)} AS q1_sales,
+       {mean_sql("sales", 2, 2)} AS avg_sales,
+       {round_sql("(SELECT sales FROM r, e WHERE rk = e3)", 2)} AS q3_sales,
+       {round_sql("MAX(sales)", 2)} AS max_sales,
+       ROUND(STDDEV_POP(CAST(sales AS DOUBLE)), 2) AS std_sales
+FROM grocery_orders
+"""
+
+WHALE_ORDERS_SQL = f"""
+SELECT order_id, customer_name, city, sales, {MARGIN_SQL} AS profit_margin, category
+FROM grocery_orders WHERE sales > 2000
+ORDER BY sales DESC, order_id ASC NULLS FIRST, ingested_at ASC LIMIT 20
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from grocerlens.functions import dec, discount_tier, exact_ratio, profit_margin, rounded, rounded_mean
 
+from grocerlens.functions.duckdb_sql import ORDERS_WITH_MARGIN, TIER_SQL, mean_sql, round_sql
+
 Number = int | Decimal
 
 
@@ -120,3 +122,48 @@ def discount_erosion(df: DataFrame, drop_pct: Number = 20) -> DataFrame:
         )
         .orderBy(F.col("discount_bucket").asc_nulls_first())
     )
+
+
+# Reference SQL (DuckDB) stating what each report returns, used by the tests.
+
+_O = f"WITH o AS (SELECT *, {TIER_SQL} AS tier FROM ({ORDERS_WITH_MARGIN}))"
+
+MARGIN_HISTOGRAM_SQL = f"""{_O}
+SELECT {round_sql("margin", 1)} AS margin_bucket, COUNT(*) AS order_count, {mean_sql("sales", 2, 0)} AS avg_order_value
+FROM o WHERE margin IS NOT NULL GROUP BY 1
+"""
+
+DISCOUNT_MARGIN_RANGE_SQL = f"""{_O}
+SELECT tier AS discount_bucket, COUNT(*) AS orders, {mean_sql("margin", 4, 1)} AS avg_margin_pct,
+       {round_sql("MIN(margin)", 1)} AS min_margin, {round_sql("MAX(margin)", 1)} AS max_margin
+FROM o GROUP BY tier
+"""
+
+DISCOUNT_MARGIN_SQL = f"""{_O}
+SELECT tier AS discount_bucket, {mean_sql("margin", 4, 1)} AS avg_margin, COUNT(*) AS orders FROM o GROUP BY tier
+"""
+
+DISCOUNT_TICKET_SQL = f"""{_O}
+SELECT tier AS discount_range, {mean_sql("margin", 4, 8)} AS avg_margin, {mean_sql("sales", 2, 6)} AS avg_ticket,
+       COUNT(*) AS orders
+FROM o GROUP BY tier
+"""
+
+LOW_MARGIN_HEALTH_SQL = f"""{_O}
+SELECT {mean_sql("margin", 4, 1)} AS avg_margin_all, {round_sql("MIN(margin)", 1)} AS worst_single_order,
+       COUNT(*) AS orders_below_12pct
+FROM o WHERE margin < 12
+"""
+
+OVERALL_MARGIN_SQL = f"""{_O}
+SELECT {mean_sql("margin", 4, 1)} AS overall_avg_margin FROM o
+"""
+
+DISCOUNT_EROSION_SQL = f"""{_O},
+t AS (SELECT tier, SUM(margin) AS s, COUNT(margin) AS n, {mean_sql("margin", 4, 1)} AS avg_margin, COUNT(*) AS orders
+      FROM o GROUP BY tier),
+a AS (SELECT SUM(margin) AS s, COUNT(margin) AS n, {mean_sql("margin", 4, 1)} AS overall FROM o)
+SELECT t.tier AS discount_bucket, t.avg_margin, a.overall AS overall_avg_margin, t.orders
+FROM t, a
+WHERE t.n > 0 AND CAST(t.s * 10000 AS HUGEINT) * a.n * 100 < 80 * CAST(a.s * 10000 AS HUGEINT) * t.n
+"""

@@ -20,6 +20,7 @@ from grocerlens.functions import (
     top_k,
     utc_date,
 )
+from grocerlens.functions.duckdb_sql import ORDERS_WITH_MARGIN, mean_sql, round_sql
 from grocerlens.sources.tables import BASE_COLUMNS, TEXT_LIMITS
 
 
@@ -197,3 +198,100 @@ def late_arrival_profile(df: DataFrame, late_days: int = 7) -> DataFrame:
             F.max("delay_days").cast("int").alias("max_delay_days"),
         )
     )
+
+
+# Reference SQL (DuckDB) stating what each check returns, used by the tests.
+
+ROW_COUNT_SQL = "SELECT COUNT(*) AS total_rows FROM grocery_orders"
+
+PREVIEW_ROWS_SQL = """
+SELECT order_id, customer_name, category, sub_category, city, order_date, region, sales, discount, profit, state
+FROM grocery_orders ORDER BY order_id ASC NULLS LAST, ingested_at ASC NULLS LAST LIMIT 10
+"""
+
+DATE_RANGE_SQL = "SELECT MIN(order_date) AS earliest, MAX(order_date) AS latest FROM grocery_orders"
+
+NULL_KEY_CHECK_SQL = """
+SELECT COUNT(*) FILTER (WHERE order_id IS NULL) AS null_order_id, COUNT(*) AS total FROM grocery_orders
+"""
+
+DATASET_OVERVIEW_SQL = f"""
+SELECT COUNT(*) AS total_orders,
+       COUNT(DISTINCT customer_name) AS unique_customers,
+       COUNT(DISTINCT city) AS unique_cities,
+       COUNT(DISTINCT category) AS unique_categories,
+       MIN(order_date) AS first_order,
+       MAX(order_date) AS last_order,
+       {mean_sql("sales", 2, 2)} AS avg_sales,
+       {round_sql("SUM(sales)", 2)} AS total_sales,
+       {round_sql("SUM(profit)", 2)} AS total_profit
+FROM grocery_orders
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT order_id, COUNT(*) AS row_count FROM grocery_orders GROUP BY order_id HAVING COUNT(*) > 1
+"""
+
+QUALITY_COUNTS_SQL = """
+SELECT CAST(SUM(CASE WHEN customer_name IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_customers,
+       CAST(SUM(CASE WHEN category IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_category,
+       CAST(SUM(CASE WHEN sales <= 0 THEN 1 ELSE 0 END) AS BIGINT) AS invalid_sales
+FROM grocery_orders
+"""
+
+CATEGORY_DISTRIBUTION_SQL = f"""
+SELECT category, COUNT(*) AS order_count, {mean_sql("sales", 2, 2)} AS avg_sales_per_order
+FROM grocery_orders GROUP BY category
+ORDER BY order_count DESC NULLS LAST, category ASC NULLS FIRST LIMIT 10
+"""
+
+REGION_DISTRIBUTION_SQL = f"""
+SELECT region, COUNT(*) AS order_count, {round_sql("SUM(sales)", 2)} AS total_region_sales
+FROM grocery_orders GROUP BY region
+"""
+
+RECENCY_LEADERS_SQL = """
+SELECT customer_name, CAST(date_diff('day', MIN(order_date), MAX(order_date)) AS INTEGER) AS days_since_last
+FROM grocery_orders GROUP BY customer_name
+ORDER BY days_since_last DESC NULLS LAST, customer_name ASC NULLS FIRST LIMIT 10
+"""
+
+FEATURE_SUMMARY_SQL = f"""
+WITH o AS ({ORDERS_WITH_MARGIN})
+SELECT {mean_sql("margin", 4, 2)} AS avg_margin_pct, MIN(margin) AS min_margin, MAX(margin) AS max_margin,
+       COUNT(DISTINCT year(order_date)) AS unique_years
+FROM o
+"""
+
+VALIDATE_ORDERS_SQL = """
+WITH ids AS (SELECT order_id, COUNT(*) AS n FROM grocery_orders WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT 'order_id' AS column_name, 'not_null' AS rule, 'varchar(10)' AS declared_type,
+       (SELECT COUNT(*) FROM grocery_orders WHERE order_id IS NULL) AS violations
+UNION ALL SELECT 'order_id', 'unique', 'varchar(10)', (SELECT COALESCE(SUM(n), 0) FROM ids WHERE n >= 2)
+UNION ALL SELECT 'order_id', 'max_length', 'varchar(10)', COUNT(*) FILTER (WHERE length(order_id) > 10) FROM grocery_orders
+UNION ALL SELECT 'customer_name', 'max_length', 'varchar(50)', COUNT(*) FILTER (WHERE length(customer_name) > 50) FROM grocery_orders
+UNION ALL SELECT 'category', 'max_length', 'varchar(50)', COUNT(*) FILTER (WHERE length(category) > 50) FROM grocery_orders
+UNION ALL SELECT 'sub_category', 'max_length', 'varchar(100)', COUNT(*) FILTER (WHERE length(sub_category) > 100) FROM grocery_orders
+UNION ALL SELECT 'city', 'max_length', 'varchar(50)', COUNT(*) FILTER (WHERE length(city) > 50) FROM grocery_orders
+UNION ALL SELECT 'region', 'max_length', 'varchar(20)', COUNT(*) FILTER (WHERE length(region) > 20) FROM grocery_orders
+UNION ALL SELECT 'state', 'max_length', 'varchar(20)', COUNT(*) FILTER (WHERE length(state) > 20) FROM grocery_orders
+"""
+
+CITY_REGION_CONFORMANCE_SQL = """
+SELECT o.city, o.region, COUNT(*) AS orders,
+       EXISTS (SELECT 1 FROM city_regions d WHERE d.city = o.city) AS known_city
+FROM grocery_orders o
+WHERE o.city IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM city_regions d WHERE d.city = o.city AND d.region = o.region)
+GROUP BY o.city, o.region
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH d AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+         date_diff('day', order_date, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) AS delay_days
+  FROM grocery_orders WHERE order_date IS NOT NULL)
+SELECT order_year, order_month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE delay_days > 7) AS late_rows,
+       CAST(MAX(delay_days) AS INTEGER) AS max_delay_days
+FROM d GROUP BY order_year, order_month
+"""
