@@ -182,3 +182,14 @@ def start_customer_last_order(
 def read_customer_last_order(spark: SparkSession, log: str) -> DataFrame:
     entries = read_batch_log(spark, log, LAST_ORDER)
     return entries.groupBy("customer_name").agg(F.max("last_order_date").alias("last_order_date"))
+
+
+# Reference SQL (DuckDB): the final result of the daily sales stream, used by the tests.
+
+DAILY_SALES_SQL = """
+SELECT order_date, COUNT(*) AS orders, CAST(SUM(sales) AS DECIMAL(38,2)) AS sales
+FROM grocery_orders
+WHERE order_date IS NOT NULL
+  AND ingested_at < CAST(order_date + INTERVAL 8 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'
+GROUP BY order_date
+"""

@@ -21,7 +21,8 @@ from grocerlens.operators import (
     quality,
     trends,
 )
-from grocerlens.sources.tables import read_city_directory, read_corrections, read_orders
+from grocerlens.sources import feed
+from grocerlens.sources.tables import read_city_directory, read_corrections, read_feed, read_orders
 
 from .conftest import as_rows, duck_over
 
@@ -117,3 +118,17 @@ def test_order_version_history(spark, request, folder):
     path = request.getfixturevalue(folder)
     history = corrections.order_version_history(read_orders(spark, path), read_corrections(spark, path))
     _check(history, path, corrections.ORDER_VERSION_HISTORY_SQL)
+
+
+FEED_JOBS = [
+    (lambda lines: feed.accepted_orders(feed.parse_feed_lines(lines)), feed.INGEST_ORDER_FILES_SQL),
+    (lambda lines: feed.quarantined_lines(feed.parse_feed_lines(lines)), feed.QUARANTINE_FEED_LINES_SQL),
+    (feed.feed_file_summary, feed.FEED_FILE_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", FEED_JOBS, ids=["ingest", "quarantine", "file_summary"])
+def test_feed_job_matches_reference_sql(spark, request, folder, job, sql):
+    path = request.getfixturevalue(folder)
+    _check(job(read_feed(spark, path)), path, sql)
