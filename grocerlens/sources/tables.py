@@ -93,8 +93,22 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw inbound CSV lines, one row per line of each file."""
-    return read_table(spark, data_dir, FEED)
+    """Raw inbound CSV lines, one row per line of each file.
+
+    Parsing a line is CPU work (a regular expression and typed casts), so a
+    scan that yields fewer tasks than the cluster has cores is spread over
+    all cores first.  A landing folder of many files already scans in
+    parallel and is left as it is.
+    """
+    return spread_for_cpu(read_table(spark, data_dir, FEED))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """``df`` redistributed round-robin over all cores if its scan has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
