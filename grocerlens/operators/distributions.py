@@ -46,32 +46,43 @@ def _bucket_of(df: DataFrame, col: str) -> Column:
 
 def tile_end_rank(n: Column, tile: int, tiles: int = 4) -> Column:
     """Rank of the last row of ``tile`` when ``n`` rows are split by ``ntile(tiles)``."""
-    return F.lit(tile) * F.floor(n / tiles) + F.least(F.lit(tile), F.pmod(n, F.lit(tiles)))
+    whole = (n - F.pmod(n, F.lit(tiles))) / tiles
+    return (F.lit(tile) * whole + F.least(F.lit(tile), F.pmod(n, F.lit(tiles)))).cast("long")
 
 
-def values_at_ranks(df: DataFrame, col: str, ranks: dict[str, Column]) -> DataFrame:
-    """One row with, for each name, the non-NULL value of ``col`` at that 1-based rank in ascending order.
+def values_at_tile_ends(df: DataFrame, col: str, tiles: dict[str, int], count: int = 4) -> DataFrame:
+    """One row with the value of ``col`` at the last rank of each named tile of ``ntile(count)``.
 
-    ``ranks`` maps output names to scalar rank expressions (for example scalar
-    subqueries); a rank outside 1..count gives NULL.
+    All rows take part and NULLs sort first, so a tile that ends on a NULL
+    gives NULL.  One pass counts rows per distinct value (NULL included);
+    everything after that works on the bucket table and on the distinct
+    values of at most ``len(tiles)`` buckets.
     """
-    values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    values = values.withColumn("_bucket", _bucket_of(df, col))
+    values = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    bucket = F.coalesce(_bucket_of(df, col), F.lit(-(2**63)))
+    values = values.withColumn("_bucket", bucket)
     buckets = values.groupBy("_bucket").agg(F.sum("_n").alias("_bn"))
+    every = Window.partitionBy()
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_bstart", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
+    total = F.sum("_bn").over(every)
+    buckets = buckets.select(
+        "_bucket",
+        "_bn",
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_bstart"),
+        *[tile_end_rank(total, t, count).alias(f"_e_{name}") for name, t in tiles.items()],
+    )
 
-    def holds(rank: Column, start: Column, count: Column) -> Column:
-        return (start < rank) & (rank <= start + count)
+    def holds(rank: Column, start: Column, n: Column) -> Column:
+        return (start < rank) & (rank <= start + n)
 
-    hit = reduce(or_, [holds(r, F.col("_bstart"), F.col("_bn")) for r in ranks.values()])
-    wanted = buckets.where(hit)
-    inside = values.join(F.broadcast(wanted.select("_bucket", "_bstart")), "_bucket")
-    within = Window.partitionBy("_bucket").orderBy(col)
+    hit = reduce(or_, [holds(F.col(f"_e_{name}"), F.col("_bstart"), F.col("_bn")) for name in tiles])
+    wanted = buckets.where(hit).select("_bucket", "_bstart", *[f"_e_{name}" for name in tiles])
+    inside = values.join(F.broadcast(wanted), "_bucket")
+    within = Window.partitionBy("_bucket").orderBy(F.col(col).asc_nulls_first())
     inside = inside.withColumn("_cum", F.sum("_n").over(within))
     start = F.col("_bstart") + F.col("_cum") - F.col("_n")
     return inside.agg(
-        *[F.max(F.when(holds(rank, start, F.col("_n")), F.col(col))).alias(name) for name, rank in ranks.items()]
+        *[F.max(F.when(holds(F.col(f"_e_{name}"), start, F.col("_n")), F.col(col))).alias(name) for name in tiles]
     )
 
 
@@ -80,32 +91,21 @@ def sales_summary(df: DataFrame) -> DataFrame:
 
     The quartiles are exact order statistics of all rows sorted by sales with
     NULLs first (rank ``j * (N div 4) + min(j, N mod 4)`` for tile ``j``),
-    without interpolation; a rank that falls on a NULL gives NULL.
+    without interpolation; a rank that falls on a NULL gives NULL.  They come
+    from one scalar subquery over the value counts; the other measures are a
+    single aggregate over the rows.
     """
     sales = df.select("sales")
-    stats = sales.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("sales").isNull()).alias("nulls"),
+    quartiles = values_at_tile_ends(sales, "sales", {"q1": 1, "q3": 3})
+    q = quartiles.select(F.struct("q1", "q3").alias("q")).scalar()
+    return sales.agg(
         rounded(F.min("sales"), 2).alias("min_sales"),
+        rounded(q.getField("q1"), 2).alias("q1_sales"),
         rounded_mean("sales", 2).alias("avg_sales"),
+        rounded(q.getField("q3"), 2).alias("q3_sales"),
         rounded(F.max("sales"), 2).alias("max_sales"),
         F.round(F.stddev_pop(F.col("sales").cast("double")), 2).alias("std_sales"),
     )
-    counts = stats.select(F.struct("n", "nulls").alias("c")).scalar()
-    n, nulls = counts.getField("n"), counts.getField("nulls")
-    quartiles = values_at_ranks(
-        sales,
-        "sales",
-        {"q1": tile_end_rank(n, 1) - nulls, "q3": tile_end_rank(n, 3) - nulls},
-    ).select(F.struct("q1", "q3").alias("q")).scalar()
-    return stats.select(
-        "min_sales",
-        rounded(quartiles.getField("q1"), 2).alias("q1_sales"),
-        "avg_sales",
-        rounded(quartiles.getField("q3"), 2).alias("q3_sales"),
-        "max_sales",
-        "std_sales",
-    )
 
 
 def whale_orders(df: DataFrame, min_sales: int | Decimal = 2000, k: int = 20) -> DataFrame:

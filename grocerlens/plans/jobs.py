@@ -387,6 +387,10 @@ def run_folded_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.folded_customer_totals(read_orders(spark, data_dir))
 
 
+def run_customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(read_orders(spark, data_dir))
+
+
 def run_customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.customer_value_clusters(read_orders(spark, data_dir))
 

@@ -78,6 +78,7 @@ ORDER_REPORTS = [
     (customers.rfm_segment_totals, customers.RFM_SEGMENT_TOTALS_SQL),
     (customers.rfm_winback, customers.RFM_WINBACK_SQL),
     (customers.customer_inactivity, customers.CUSTOMER_INACTIVITY_SQL),
+    (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
     (dashboard.executive_summary, dashboard.EXECUTIVE_SUMMARY_SQL),
     (dashboard.master_dashboard, dashboard.MASTER_DASHBOARD_SQL),
     (features.customer_last_order, features.CUSTOMER_LAST_ORDER_SQL),
