@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for; clusters should size shuffle partitions to the data.
 RECOMMENDED_CONF = {
@@ -51,3 +51,17 @@ def work_root(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder, lineage cut.
+
+    Used where two branches of a plan must see exactly the same rows in the
+    same partitions (recomputing could, for example, sample different range
+    bounds).  The context's checkpoint folder comes from ``spark.checkpoint.dir``.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
