@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grocerlens.functions import dec, discount_tier, exact_ratio, profit_margin, rounded, rounded_mean
 
-from grocerlens.functions.duckdb_sql import ORDERS_WITH_MARGIN, TIER_SQL, mean_sql, round_sql
+from grocerlens.functions.duckdb_sql import ORDERS_WITH_MARGIN, TIER_SQL, exact_ratio_sql, mean_sql, round_sql
 
 Number = int | Decimal
 
@@ -74,6 +74,43 @@ def discount_ticket(df: DataFrame) -> DataFrame:
     )
 
 
+def discount_tier_elasticity(df: DataFrame) -> DataFrame:
+    """Per category and discount tier: how volume, ticket and margin move with deeper discounts.
+
+    ``orders`` and ``order_share_pct`` (the tier's share of the category's
+    orders, one place) show whether a tier draws volume; ``avg_ticket`` (two
+    places) and ``avg_margin`` (one place) what each order is worth;
+    ``total_profit`` (whole) and ``profit_per_order`` (two places, over all the
+    tier's orders) whether the extra volume pays for the margin given up.
+    Rows by category, then tier, NULLs first.  The fact table is aggregated
+    once to (category, tier) cells; category totals are a window over those
+    few cells.
+    """
+    cells = (
+        df.select("category", discount_tier().alias("discount_tier"), profit_margin().alias("m"), "sales", "profit")
+        .groupBy("category", "discount_tier")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("sales").alias("_sales"),
+            F.count("sales").alias("_sales_n"),
+            F.sum("m").alias("_m"),
+            F.count("m").alias("_m_n"),
+            F.sum("profit").alias("_profit"),
+        )
+    )
+    category_orders = F.sum("orders").over(Window.partitionBy("category"))
+    return cells.select(
+        "category",
+        "discount_tier",
+        "orders",
+        exact_ratio(F.col("orders") * 100, category_orders, 1).alias("order_share_pct"),
+        exact_ratio(F.col("_sales"), F.col("_sales_n"), 2).alias("avg_ticket"),
+        exact_ratio(F.col("_m"), F.col("_m_n"), 1).alias("avg_margin"),
+        rounded(F.col("_profit"), 0).alias("total_profit"),
+        exact_ratio(F.col("_profit"), F.col("orders"), 2).alias("profit_per_order"),
+    ).orderBy(F.col("category").asc_nulls_first(), F.col("discount_tier").asc_nulls_first())
+
+
 def low_margin_health(df: DataFrame, threshold: Number = 12) -> DataFrame:
     """Over orders whose margin is below ``threshold``: their mean and worst margin and their count."""
     low = df.select(profit_margin().alias("m")).where(F.col("m") < dec(threshold))
@@ -167,3 +204,14 @@ SELECT t.tier AS discount_bucket, t.avg_margin, a.overall AS overall_avg_margin,
 FROM t, a
 WHERE t.n > 0 AND CAST(t.s * 10000 AS HUGEINT) * a.n * 100 < 80 * CAST(a.s * 10000 AS HUGEINT) * t.n
 """
+
+DISCOUNT_TIER_ELASTICITY_SQL = f"""{_O},
+c AS (SELECT category, tier, COUNT(*) AS orders, SUM(profit) AS p FROM o GROUP BY category, tier)
+SELECT c.category, c.tier AS discount_tier, c.orders,
+       {exact_ratio_sql("c.orders * 100", "SUM(c.orders) OVER (PARTITION BY c.category)", 0, 0, 1)} AS order_share_pct,
+       x.avg_ticket, x.avg_margin, {round_sql("c.p", 0)} AS total_profit,
+       {exact_ratio_sql("c.p", "c.orders", 2, 0, 2)} AS profit_per_order
+FROM c JOIN (SELECT category, tier, {mean_sql("sales", 2, 2)} AS avg_ticket, {mean_sql("margin", 4, 1)} AS avg_margin
+             FROM o GROUP BY category, tier) x
+  ON c.category IS NOT DISTINCT FROM x.category AND c.tier IS NOT DISTINCT FROM x.tier
+"""

@@ -270,6 +270,10 @@ def run_discount_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.discount_ticket(read_orders(spark, data_dir))
 
 
+def run_discount_tier_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return margins.discount_tier_elasticity(read_orders(spark, data_dir))
+
+
 def run_low_margin_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.low_margin_health(read_orders(spark, data_dir))
 

@@ -45,6 +45,7 @@ ORDER_REPORTS = [
     (margins.discount_margin_range, margins.DISCOUNT_MARGIN_RANGE_SQL),
     (margins.discount_margin, margins.DISCOUNT_MARGIN_SQL),
     (margins.discount_ticket, margins.DISCOUNT_TICKET_SQL),
+    (margins.discount_tier_elasticity, margins.DISCOUNT_TIER_ELASTICITY_SQL),
     (margins.low_margin_health, margins.LOW_MARGIN_HEALTH_SQL),
     (margins.overall_margin, margins.OVERALL_MARGIN_SQL),
     (margins.discount_erosion, margins.DISCOUNT_EROSION_SQL),
