@@ -21,6 +21,7 @@ from grocerlens.functions import (
     utc_date,
 )
 from grocerlens.functions.duckdb_sql import ORDERS_WITH_MARGIN, mean_sql, round_sql
+from grocerlens.functions.text import folded
 from grocerlens.sources.tables import BASE_COLUMNS, TEXT_LIMITS
 
 
@@ -181,6 +182,71 @@ def city_region_conformance(df: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+#: The most distinct city spellings whose repair map is broadcast; larger maps are joined by shuffle.
+MAX_BROADCAST_SPELLINGS = 1_000_000
+
+
+def city_repair_map(df: DataFrame, directory: DataFrame) -> DataFrame:
+    """One row per stored city spelling that names a directory city: ``stored_city`` and the
+    directory's ``city``, ``state`` and ``region``.
+
+    Spellings match when they fold to the same key (case, accents and spacing
+    ignored).  Only distinct spellings are folded, so the fold runs once per
+    spelling rather than once per order.  A key shared by two directory cities
+    is ambiguous and repairs nothing.
+    """
+    spellings = df.where(F.col("city").isNotNull()).select(F.col("city").alias("stored_city")).distinct()
+    keyed = spellings.withColumn("_key", folded("stored_city"))
+    entries = directory.select("city", "state", "region").withColumn("_key", folded("city"))
+    unique = entries.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_cities"), F.first(F.struct("city", "state", "region")).alias("_entry")
+    )
+    unique = unique.where(F.col("_cities") == 1).select(F.col("_key").alias("_entry_key"), "_entry.*")
+    # A null-safe match (keys are never NULL here) keeps Catalyst from inferring
+    # a NOT NULL filter on the folded key and pushing it, and with it the fold,
+    # below the distinct, where it would run once per order row.
+    match = F.col("_key").eqNullSafe(F.col("_entry_key"))
+    return keyed.join(unique, match).select("stored_city", "city", "state", "region")
+
+
+def city_region_repair(df: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every order row with its city, state and region taken from the city directory.
+
+    A stored city that folds to a directory city (case, accents and spacing
+    ignored) is rewritten as the directory spells it, with the directory's
+    state and region; other rows keep their values.  ``city_known`` says the
+    city matched, ``city_repaired`` that its spelling changed and
+    ``region_repaired`` that its region changed, so region reports can group
+    on clean values and the fixes stay auditable.
+
+    The orders join a map of distinct spellings, not the fact table with
+    itself; the map is broadcast when its row count is within
+    :data:`MAX_BROADCAST_SPELLINGS`, and joined by shuffle otherwise, where
+    adaptive execution splits a city holding a large share of the orders.
+    """
+    repairs = city_repair_map(df, directory).select(
+        F.col("stored_city").alias("_stored"),
+        F.col("city").alias("_city"),
+        F.col("state").alias("_state"),
+        F.col("region").alias("_region"),
+    )
+    if repairs.count() <= MAX_BROADCAST_SPELLINGS:
+        repairs = F.broadcast(repairs)
+    joined = df.join(repairs, F.col("city") == F.col("_stored"), "left")
+    known = F.col("_stored").isNotNull()
+    fixed = {
+        "city": F.when(known, F.col("_city")).otherwise(F.col("city")),
+        "state": F.when(known, F.col("_state")).otherwise(F.col("state")),
+        "region": F.when(known, F.col("_region")).otherwise(F.col("region")),
+    }
+    return joined.select(
+        *[fixed[c].alias(c) if c in fixed else F.col(c) for c in df.columns],
+        known.alias("city_known"),
+        (known & (F.col("city") != F.col("_city"))).alias("city_repaired"),
+        (known & ~F.col("region").eqNullSafe(F.col("_region"))).alias("region_repaired"),
+    )
+
+
 def late_arrival_profile(df: DataFrame, late_days: int = 7) -> DataFrame:
     """Per order month: rows, rows loaded more than ``late_days`` after the order, and the longest delay."""
     delay = F.datediff(utc_date(F.col("ingested_at")), F.col("order_date"))

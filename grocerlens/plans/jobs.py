@@ -114,6 +114,10 @@ def run_city_region_conformance(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.city_region_conformance(read_orders(spark, data_dir), read_city_directory(spark, data_dir))
 
 
+def run_city_region_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.city_region_repair(read_orders(spark, data_dir), read_city_directory(spark, data_dir))
+
+
 # -- streaming ---------------------------------------------------------------
 
 
