@@ -12,6 +12,7 @@ import pytest
 from grocerlens.operators import products
 from grocerlens.operators.features import enrich_orders, join_per_key, customer_last_order
 from grocerlens.plans import export, publish, refresh
+from grocerlens.sources import feed
 from grocerlens.sources.tables import read_corrections, read_feed, read_orders
 
 from .conftest import as_rows
@@ -89,3 +90,7 @@ def test_refresh_runs_end_to_end(spark, sf01):
     assert steps["validation_checks"] == 9
     assert steps["current_orders"] > 0
     assert steps["report:executive_summary"] == 1
+    # The arrivals written during ingest equal the first arrivals of a fresh parse.
+    written = spark.read.parquet(f"{folder}/arrivals").collect()
+    fresh = feed.first_arrivals(feed.parse_feed_lines(read_feed(spark, sf01))).collect()
+    assert sorted(map(str, written)) == sorted(map(str, fresh)) and written
