@@ -122,6 +122,7 @@ def piece_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
 
 
 _NONE = 1 << 32
+_DECODED = "doc_id long, token_ids binary, token_ends binary, decoded binary"
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
@@ -169,7 +170,7 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 class PieceTokens(dict):
     """Token ids (little-endian, 32 bits) of pieces met before; starts anew at ``most`` pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], most: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], most: int = 250_000):
         super().__init__()
         self.ranks, self.most = ranks, most
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
@@ -238,6 +239,11 @@ def _decode(batches: Iterator[pa.RecordBatch], tokens: Broadcast) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.binary())], ["doc_id", "token_ids", "token_ends", "decoded"])
 
 
+def _round_trip(batches: Iterator[pa.RecordBatch], tokens: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Encode and decode in one worker, some texts at a time."""
+    return _decode(_encode(batches, tokens), tokens)
+
+
 def _broadcast(spark: SparkSession, rank_file: str | None) -> Broadcast:
     """The vocabulary of one rank file, read where the job is started: below a megabyte for 50,000 tokens."""
     return spark.sparkContext.broadcast(read_ranks(rank_file or default_rank_file()))
@@ -257,16 +263,21 @@ def encode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(partial(_encode, tokens=tokens), "doc_id long, token_ids binary, token_ends binary")
 
 
+def encode_and_decode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """What ``decode(encode(docs))`` gives, in one pass."""
+    tokens = _broadcast(docs.sparkSession, rank_file)
+    return docs.select("doc_id", "text").mapInArrow(partial(_round_trip, tokens=tokens), _DECODED)
+
+
 def decode(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     """What :func:`encode` gives, with the ``decoded`` UTF-8 bytes."""
     tokens = _broadcast(encoded.sparkSession, rank_file)
-    kinds = "doc_id long, token_ids binary, token_ends binary, decoded binary"
-    return encoded.select("doc_id", "token_ids", "token_ends").mapInArrow(partial(_decode, tokens=tokens), kinds)
+    return encoded.select("doc_id", "token_ids", "token_ends").mapInArrow(partial(_decode, tokens=tokens), _DECODED)
 
 
 def encode_and_verify(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Token counts and digests per document: of the ids as 32-bit integers, and of the text decoded from them."""
-    return decode(encode(docs, rank_file), rank_file).select(
+    return encode_and_decode(docs, rank_file).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -276,6 +287,6 @@ def encode_and_verify(docs: DataFrame, rank_file: str | None = None) -> DataFram
 
 def encode_checked(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Training rows: ``doc_id``, ``n_tokens``, ``token_ids`` and ``text_sha256``, the digest of the text they decode to."""
-    return decode(encode(docs, rank_file), rank_file).select(
+    return encode_and_decode(docs, rank_file).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("text_sha256")
     )

@@ -100,7 +100,7 @@ class Lexicon(dict):
         else:
             symbol = self.fixed.get(bare, OTHER)
             found = symbol, THREAT_WEIGHT if symbol in (THREAT, TARGET) else 0.0
-        if len(self) >= 300_000:
+        if len(self) >= 100_000:
             self.clear()
         entry = self[word] = (*found, word.endswith(_CLAUSE_ENDS))
         return entry
