@@ -9,8 +9,11 @@ import pytest
 
 from grocerlens.sources import csv_files, feed
 from grocerlens.sources.tables import BASE_COLUMNS, FEED_LINES
-from tests.test_feed_parser import CASES, HEADER
+from tests.test_feed_parser import CASES as FEED_CASES
+from tests.test_feed_parser import HEADER
 
+# In a file a carriage return ends a line wherever it stands, so no line of a file holds one inside.
+CASES = [case for case in FEED_CASES if "\r" not in case[0][:-1]]
 T0 = dt.datetime(2019, 5, 1, 9, 0)
 
 
