@@ -30,11 +30,13 @@ def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_batch_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a batch log with their ``batch_id``; empty if nothing was written yet."""
+    """All rows of a batch log with their ``batch_id``; empty if its folder isn't there yet, an error if it can't be read."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
