@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grocerlens.functions import dec
+from grocerlens.functions.text import folded
 
 
 def _months_between(later: Column, earlier: Column) -> Column:
@@ -34,33 +35,52 @@ def monthly_sales_forecast(df: DataFrame, horizon: int = 3, through: str | None
     """Forecast the ``horizon`` months after the last observed month, per category.
 
     ``through`` (``YYYY-MM-DD``) cuts the history at that date, which is how
-    the forecast is back-tested against months it did not see.  Output:
-    ``category``, ``forecast_month``, ``forecast_sales``, ``same_month_last_year``,
-    ``growth_ratio``.
+    the forecast is back-tested against months it did not see.  Spellings that
+    differ in case, accents or spacing are one category, named by its most
+    frequent spelling; orders without a category are one of their own.
+
+    The basis of a forecast is the latest year's sales in the same calendar
+    month.  A category without sales in that month takes its mean over the
+    months since it began, a year at most.  Growth compares a category's last
+    twelve months with the twelve before, or is 1 where there is no full second
+    year.  Output: ``category``, ``forecast_month``, ``forecast_sales``,
+    ``same_month_last_year`` (the basis) and ``growth_ratio``, applied once for
+    each year ahead.
     """
     history = df if through is None else df.where(F.col("order_date") <= F.lit(through).cast("date"))
-    monthly = monthly_category_sales(history)
+    monthly = _folded_categories(monthly_category_sales(history))
     last = monthly.select(F.max("month")).scalar()
     age = _months_between(last, F.col("month"))
+    # One row per category with its last year by calendar month: at most twelve entries.
+    by_month = F.map_from_entries(F.collect_list(F.when(age < 12, F.struct(F.month("month"), "sales"))))
     trend = monthly.groupBy("category").agg(
-        F.sum(F.when(age.between(0, 11), F.col("sales"))).alias("_recent"),
+        F.sum(F.when(age < 12, F.col("sales"))).alias("_recent"),
         F.sum(F.when(age.between(12, 23), F.col("sales"))).alias("_before"),
+        F.least(F.max(age) + 1, F.lit(12)).alias("_months"),
+        F.max(age).alias("_oldest"),
+        by_month.alias("_by_month"),
     )
-    growth = F.coalesce(F.try_divide(F.col("_recent"), F.col("_before")), dec(1))
-    targets = trend.select(
-        "category",
-        growth.cast("decimal(38,6)").alias("growth_ratio"),
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead"),
-    ).withColumn("forecast_month", F.add_months(last, F.col("_ahead")))
-    basis = monthly.select(
-        "category", F.add_months(F.col("month"), 12).alias("forecast_month"), F.col("sales").alias("_basis")
-    )
-    joined = targets.join(basis, ["category", "forecast_month"], "left")
-    same_month = F.coalesce(F.col("_basis"), dec(0))
-    return joined.select(
+    growth = F.when(F.col("_oldest") >= 23, F.try_divide(F.col("_recent"), F.col("_before")))
+    ahead = trend.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_ahead"))
+    month = F.add_months(last, F.col("_ahead"))
+    same_month = F.try_element_at("_by_month", F.month(month))
+    mean = F.coalesce("_recent", dec(0)) / F.col("_months")
+    basis = F.coalesce(F.when(same_month != 0, same_month), mean).cast("decimal(38,2)")
+    ratio = F.coalesce(growth, dec(1)).cast("decimal(38,6)")
+    years = F.ceil(F.col("_ahead") / 12)
+    return ahead.select(
         "category",
-        "forecast_month",
-        F.round(same_month * F.col("growth_ratio"), 2).cast("decimal(38,2)").alias("forecast_sales"),
-        same_month.cast("decimal(38,2)").alias("same_month_last_year"),
-        "growth_ratio",
+        month.alias("forecast_month"),
+        F.round(basis * F.pow(ratio.cast("double"), years), 2).cast("decimal(38,2)").alias("forecast_sales"),
+        basis.alias("same_month_last_year"),
+        ratio.alias("growth_ratio"),
     )
+
+
+def _folded_categories(monthly: DataFrame) -> DataFrame:
+    """Monthly sales with the spellings of a category added up under the one that sells most."""
+    spellings = monthly.groupBy("category").agg(F.sum("sales").alias("_sold")).withColumn("_key", folded("category"))
+    names = spellings.groupBy("_key").agg(F.max_by("category", F.struct("_sold", "category")).alias("_name"))
+    named = spellings.join(names, spellings["_key"].eqNullSafe(names["_key"])).select(F.col("category").alias("_spelling"), "_name")
+    joined = monthly.join(named, monthly["category"].eqNullSafe(named["_spelling"]))
+    return joined.groupBy(F.col("_name").alias("category"), "month").agg(F.sum("sales").cast("decimal(38,2)").alias("sales"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from grocerlens.functions import dec, discount_tier, exact_ratio, profit_margin, rounded, rounded_mean
 
+from grocerlens.functions.text import folded
 from grocerlens.functions.duckdb_sql import ORDERS_WITH_MARGIN, TIER_SQL, exact_ratio_sql, mean_sql, round_sql
 
 Number = int | Decimal
@@ -126,6 +127,36 @@ def overall_margin(df: DataFrame) -> DataFrame:
     return df.agg(rounded_mean(profit_margin(), 1).alias("overall_avg_margin"))
 
 
+def discount_pilot(df: DataFrame) -> DataFrame:
+    """Per category, the 35% discount tier (35 to below 40) beside the 30% tier (30 to below 35).
+
+    For each tier: orders, mean margin and the share of orders at a loss.
+    ``change_error`` is the standard error of the difference in mean margin, to
+    tell a real change from chance.  Spellings of a category that differ in case,
+    accents or spacing are one; orders without a category are one group.
+    """
+    spellings = df.select("category").distinct().withColumn("category_key", folded("category"))
+    named = spellings.withColumnRenamed("category", "_spelling")
+    tier = F.expr("CASE WHEN discount >= 0.30 AND discount < 0.35 THEN 30 WHEN discount >= 0.35 AND discount < 0.40 THEN 35 END")
+    margin = F.when(F.col("sales") != 0, F.col("profit").cast("double") / F.col("sales").cast("double") * 100)
+    rows = df.select("category", tier.alias("_tier"), margin.alias("_margin"), "profit").where("_tier IS NOT NULL")
+    keyed = rows.join(named, rows["category"].eqNullSafe(named["_spelling"]))
+    measures, errors = [], []
+    for number in (30, 35):
+        here = F.col("_tier") == number
+        loss = F.when(here & F.col("profit").isNotNull(), (F.col("profit") < 0).cast("int"))
+        of_tier = F.when(here, F.col("_margin"))
+        measures += [
+            F.count_if(here).alias(f"orders_{number}"),
+            F.avg(of_tier).alias(f"margin_{number}"),
+            F.avg(loss).alias(f"loss_share_{number}"),
+        ]
+        errors.append(F.when(F.count(of_tier) > 1, F.var_samp(of_tier) / F.count(of_tier)))
+    found = keyed.groupBy("category_key").agg(*measures, F.sqrt(errors[0] + errors[1]).alias("change_error"))
+    order = [f"{measure}_{number}" for measure in ("orders", "margin", "loss_share") for number in (30, 35)]
+    return found.select("category_key", *order, "change_error")
+
+
 def discount_erosion(df: DataFrame, drop_pct: Number = 20) -> DataFrame:
     """Discount tiers whose exact mean margin is more than ``drop_pct`` percent below the overall mean.
 

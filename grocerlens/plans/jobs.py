@@ -33,6 +33,7 @@ from grocerlens.plans import export, publish, refresh
 from grocerlens.session import work_root
 from grocerlens.sources import feed
 from grocerlens.sources.tables import (
+    BASE_COLUMNS,
     CORRECTIONS,
     FEED,
     ORDERS,
@@ -85,10 +86,11 @@ def run_publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_merge_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_folder(spark, "merge_order_corrections", data_dir)
-    merged = corrections.merge_order_corrections(read_orders(spark, data_dir), read_corrections(spark, data_dir))
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Publish the orders, bring that table up to date with the change feed, and return its order fields."""
+    run_publish_orders(spark, data_dir)
+    published = f"{output_folder(spark, 'publish_orders', data_dir)}/orders"
+    staging = output_folder(spark, "merge_order_corrections", data_dir)
+    return publish.merge_into_published(read_corrections(spark, data_dir), published, staging).select(*BASE_COLUMNS)
 
 
 def run_order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +288,10 @@ def run_overall_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.overall_margin(read_orders(spark, data_dir))
 
 
+def run_discount_pilot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return margins.discount_pilot(read_orders(spark, data_dir))
+
+
 def run_discount_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.discount_erosion(read_orders(spark, data_dir))
 
@@ -387,6 +393,10 @@ def run_rfm_winback(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_winback(read_orders(spark, data_dir))
 
 
+def run_winback_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.winback_targets(read_orders(spark, data_dir))
+
+
 def run_customer_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_inactivity(read_orders(spark, data_dir))
 

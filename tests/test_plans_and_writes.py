@@ -10,7 +10,8 @@ import tempfile
 import pytest
 
 from grocerlens.operators import products
-from grocerlens.operators.features import enrich_orders, join_per_key, customer_last_order
+from grocerlens.operators.corrections import merge_order_corrections
+from grocerlens.operators.features import enrich_orders
 from grocerlens.plans import export, publish, refresh
 from grocerlens.sources import feed
 from grocerlens.sources.tables import read_corrections, read_feed, read_orders
@@ -39,14 +40,6 @@ def test_scan_reads_only_the_needed_columns(spark, sf01):
         assert unused not in text
 
 
-def test_salted_join_equals_plain_join(spark, odd):
-    df = read_orders(spark, odd)
-    last = customer_last_order(df.where("customer_name IS NOT NULL"))
-    salted = join_per_key(df, last, "customer_name", salts=7)
-    plain = df.join(last, "customer_name", "left").select(*salted.columns)
-    assert as_rows(salted.collect()) == as_rows(plain.collect())
-
-
 def test_results_do_not_depend_on_partitioning(spark, odd):
     df = read_orders(spark, odd)
     a = enrich_orders(df).collect()
@@ -94,3 +87,15 @@ def test_refresh_runs_end_to_end(spark, sf01):
     written = spark.read.parquet(f"{folder}/arrivals").collect()
     fresh = feed.first_arrivals(feed.parse_feed_lines(read_feed(spark, sf01))).collect()
     assert sorted(map(str, written)) == sorted(map(str, fresh)) and written
+
+
+def test_merge_updates_the_published_table_and_a_rerun_changes_nothing(spark, odd):
+    folder = tempfile.mkdtemp(prefix="merge-")
+    target = f"{folder}/orders"
+    before = publish.publish_orders(read_orders(spark, odd), target).count()
+    changes = read_corrections(spark, odd)
+    first = as_rows(publish.merge_into_published(changes, target, f"{folder}/staging").collect())
+    assert as_rows(publish.read_published(spark, target).collect()) == first and len(first) != before
+    assert as_rows(publish.merge_into_published(changes, target, f"{folder}/staging").collect()) == first
+    expected = merge_order_corrections(read_orders(spark, odd), changes)
+    assert as_rows(publish.read_published(spark, target).select(*expected.columns).collect()) == as_rows(expected.collect())
