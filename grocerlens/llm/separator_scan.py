@@ -60,13 +60,18 @@ def count_document_tokens(spark: SparkSession, folder: str, separator: int, widt
     )
     since = F.coalesce(F.array_max("ends") + 1, "open")
     rest = F.when(F.col("to") > since, F.array(F.col("to"))).otherwise(F.array().cast("array<long>"))
-    begins = F.concat(F.array("open"), F.transform("ends", lambda e: e + 1))
-    documents = carried.select("path", "done", "ends", begins.alias("begins"), F.posexplode(F.concat("ends", rest)).alias("at", "end"))
-    first = F.get("begins", F.col("at"))
-    return documents.select(
+    spans = carried.select(
+        "path",
+        "done",
+        F.size("ends").alias("complete"),
+        F.concat(F.array("open"), F.transform("ends", lambda e: e + 1)).alias("begin"),
+        F.concat("ends", rest).alias("end"),
+    )
+    documents = spans.select("path", "done", "complete", F.posexplode(F.arrays_zip("begin", "end")).alias("at", "span"))
+    return documents.where("span.end IS NOT NULL").select(
         "path",
         (F.col("done") + F.col("at")).alias("document"),
-        first.alias("first_token"),
-        (F.col("end") - first).alias("n_tokens"),
-        (F.col("at") < F.size("ends")).alias("ended"),
+        F.col("span.begin").alias("first_token"),
+        (F.col("span.end") - F.col("span.begin")).alias("n_tokens"),
+        (F.col("at") < F.col("complete")).alias("ended"),
     )
