@@ -29,7 +29,9 @@ def folded(col: str | Column) -> Column:
 
     The UDF body is defined here, inside the call, so it is shipped to the
     Python workers by value and they need nothing but the standard library
-    and pandas installed.
+    and pandas installed.  The optimiser takes it for non-deterministic, which
+    keeps filters on the folded text from moving below the aggregation, where
+    they would fold every row.
     """
 
     def fold_series(values: pd.Series) -> pd.Series:
@@ -40,4 +42,5 @@ def folded(col: str | Column) -> Column:
 
         return values.map(fold, na_action="ignore")
 
-    return F.pandas_udf(fold_series, T.StringType())(F.col(col) if isinstance(col, str) else col)
+    fold_column = F.pandas_udf(fold_series, T.StringType()).asNondeterministic()
+    return fold_column(F.col(col) if isinstance(col, str) else col)

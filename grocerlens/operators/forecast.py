@@ -48,8 +48,9 @@ def monthly_sales_forecast(df: DataFrame, horizon: int = 3, through: str | None
     each year ahead.
     """
     history = df if through is None else df.where(F.col("order_date") <= F.lit(through).cast("date"))
-    monthly = _folded_categories(monthly_category_sales(history))
-    last = monthly.select(F.max("month")).scalar()
+    spelled = monthly_category_sales(history)
+    monthly = _folded_categories(spelled)
+    last = spelled.select(F.max("month")).scalar()
     age = _months_between(last, F.col("month"))
     # One row per category with its last year by calendar month: at most twelve entries.
     by_month = F.map_from_entries(F.collect_list(F.when(age < 12, F.struct(F.month("month"), "sales"))))

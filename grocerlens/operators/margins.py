@@ -160,8 +160,8 @@ def discount_pilot(df: DataFrame) -> DataFrame:
 def discount_erosion(df: DataFrame, drop_pct: Number = 20) -> DataFrame:
     """Discount tiers whose exact mean margin is more than ``drop_pct`` percent below the overall mean.
 
-    The overall mean comes from the tier totals through a scalar subquery, so
-    the comparison ``tier_sum / tier_n < overall_sum / overall_n * (1 - drop_pct/100)``
+    The overall mean comes from a window over the few tier totals, so the
+    orders are read once, and the comparison ``tier_sum / tier_n < overall_sum / overall_n * (1 - drop_pct/100)``
     is evaluated by cross-multiplying exact decimals.
     """
     tiers = (
@@ -174,8 +174,9 @@ def discount_erosion(df: DataFrame, drop_pct: Number = 20) -> DataFrame:
             F.count(F.lit(1)).alias("orders"),
         )
     )
-    overall = tiers.select(F.struct(F.sum("_s").alias("s"), F.sum("_n").alias("n")).alias("t")).scalar()
-    total_s, total_n = overall.getField("s"), overall.getField("n")
+    everything = Window.partitionBy(F.lit(0))
+    tiers = tiers.withColumns({"_all_s": F.sum("_s").over(everything), "_all_n": F.sum("_n").over(everything)})
+    total_s, total_n = F.col("_all_s"), F.col("_all_n")
     keep_fraction = dec(100) - dec(drop_pct)
     eroded = (F.col("_n") > 0) & (
         F.col("_s") * total_n * dec(100) < keep_fraction * total_s * F.col("_n")

@@ -182,10 +182,6 @@ def city_region_conformance(df: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-#: The most distinct city spellings whose repair map is broadcast; larger maps are joined by shuffle.
-MAX_BROADCAST_SPELLINGS = 1_000_000
-
-
 def city_repair_map(df: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per stored city spelling that names a directory city: ``stored_city`` and the
     directory's ``city``, ``state`` and ``region``.
@@ -202,11 +198,7 @@ def city_repair_map(df: DataFrame, directory: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_cities"), F.first(F.struct("city", "state", "region")).alias("_entry")
     )
     unique = unique.where(F.col("_cities") == 1).select(F.col("_key").alias("_entry_key"), "_entry.*")
-    # A null-safe match (keys are never NULL here) keeps Catalyst from inferring
-    # a NOT NULL filter on the folded key and pushing it, and with it the fold,
-    # below the distinct, where it would run once per order row.
-    match = F.col("_key").eqNullSafe(F.col("_entry_key"))
-    return keyed.join(unique, match).select("stored_city", "city", "state", "region")
+    return keyed.join(unique, F.col("_key") == F.col("_entry_key")).select("stored_city", "city", "state", "region")
 
 
 def city_region_repair(df: DataFrame, directory: DataFrame) -> DataFrame:
@@ -220,9 +212,8 @@ def city_region_repair(df: DataFrame, directory: DataFrame) -> DataFrame:
     on clean values and the fixes stay auditable.
 
     The orders join a map of distinct spellings, not the fact table with
-    itself; the map is broadcast when its row count is within
-    :data:`MAX_BROADCAST_SPELLINGS`, and joined by shuffle otherwise, where
-    adaptive execution splits a city holding a large share of the orders.
+    itself.  Adaptive execution broadcasts the map while it is small, and
+    otherwise splits a city holding a large share of the orders.
     """
     repairs = city_repair_map(df, directory).select(
         F.col("stored_city").alias("_stored"),
@@ -230,8 +221,6 @@ def city_region_repair(df: DataFrame, directory: DataFrame) -> DataFrame:
         F.col("state").alias("_state"),
         F.col("region").alias("_region"),
     )
-    if repairs.count() <= MAX_BROADCAST_SPELLINGS:
-        repairs = F.broadcast(repairs)
     joined = df.join(repairs, F.col("city") == F.col("_stored"), "left")
     known = F.col("_stored").isNotNull()
     fixed = {

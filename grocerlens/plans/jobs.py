@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.operators import (
+    baskets,
     corrections,
     customers,
     dashboard,
@@ -25,6 +26,7 @@ from grocerlens.operators import (
     margins,
     products,
     quality,
+    returning,
     segmentation,
     sketches,
     trends,
@@ -40,6 +42,7 @@ from grocerlens.sources.tables import (
     read_city_directory,
     read_corrections,
     read_feed,
+    read_order_items,
     read_orders,
 )
 from grocerlens.streaming import jobs as streams
@@ -100,6 +103,10 @@ def run_order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.sales_restatement(read_orders(spark, data_dir), read_corrections(spark, data_dir))
+
+
 def run_export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_folder(spark, "export_reports", data_dir)
     return export.export_bi_reports(read_orders(spark, data_dir), out)
@@ -413,6 +420,29 @@ def run_customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return segmentation.customer_value_clusters(read_orders(spark, data_dir))
 
 
+def run_customer_return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return returning.customer_return_scores(read_orders(spark, data_dir))
+
+
+# -- baskets -----------------------------------------------------------------
+
+
+def run_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_bundles(read_order_items(spark, data_dir))
+
+
+def run_category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.category_bundles(read_order_items(spark, data_dir))
+
+
+def run_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.basket_profile(read_orders(spark, data_dir), read_order_items(spark, data_dir))
+
+
+def run_festive_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.festive_stock_plan(read_orders(spark, data_dir), read_order_items(spark, data_dir))
+
+
 # -- dashboard and sketches --------------------------------------------------
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 ORDERS = "grocery_orders"
 FEED = "order_feed"
 CORRECTIONS = "order_corrections"
+ITEMS = "order_items"
 CITY_DIRECTORY = "city_regions"
 
 #: The eleven order fields, in the order an inbound CSV line carries them.
@@ -102,6 +103,11 @@ def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CORRECTIONS)
 
 
+def read_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the orders' baskets: product, category, quantity and amount."""
+    return read_table(spark, data_dir, ITEMS)
+
+
 def read_city_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per city with its state and region, as they should be written."""
     return read_table(spark, data_dir, CITY_DIRECTORY)

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("grocery_orders", "order_feed", "order_corrections", "city_regions")
+TABLES = ("grocery_orders", "order_feed", "order_corrections", "order_items", "city_regions")
 
 
 def data_root() -> str:

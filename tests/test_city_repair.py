@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from grocerlens.functions.text import fold_text
 from grocerlens.operators import quality
 from tests.helpers import orders
@@ -47,9 +45,7 @@ def expected_rows() -> list[tuple]:
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
-def test_repair_matches_python(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(quality, "MAX_BROADCAST_SPELLINGS", broadcast_limit)
+def test_repair_matches_python(spark):
     directory = spark.createDataFrame(DIRECTORY, "city string, state string, region string")
     got = quality.city_region_repair(orders(spark, ROWS), directory)
     assert got.columns[-3:] == ["city_known", "city_repaired", "region_repaired"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from grocerlens.operators import (
+    baskets,
     corrections,
     customers,
     dashboard,
@@ -22,7 +23,7 @@ from grocerlens.operators import (
     trends,
 )
 from grocerlens.sources import feed
-from grocerlens.sources.tables import read_city_directory, read_corrections, read_feed, read_orders
+from grocerlens.sources.tables import read_city_directory, read_corrections, read_feed, read_order_items, read_orders
 
 from .conftest import as_rows, duck_over
 
@@ -122,6 +123,19 @@ def test_order_version_history(spark, request, folder):
     _check(history, path, corrections.ORDER_VERSION_HISTORY_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_sales_restatement(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    restated = corrections.sales_restatement(read_orders(spark, path), read_corrections(spark, path))
+    _check(restated, path, corrections.SALES_RESTATEMENT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_basket_profile(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    _check(baskets.basket_profile(read_orders(spark, path), read_order_items(spark, path)), path, baskets.BASKET_PROFILE_SQL)
+
+
 FEED_JOBS = [
     (lambda lines: feed.accepted_orders(feed.parse_feed_lines(lines)), feed.INGEST_ORDER_FILES_SQL),
     (lambda lines: feed.quarantined_lines(feed.parse_feed_lines(lines)), feed.QUARANTINE_FEED_LINES_SQL),
