@@ -12,7 +12,7 @@ from grocerlens.operators import corrections, features
 from grocerlens.sources import feed
 from grocerlens.sources.tables import CHANGE_EVENTS, FEED_LINES, LOADED_ORDERS
 from grocerlens.streaming import jobs as streams
-from grocerlens.streaming.sinks import run_until_caught_up
+from grocerlens.streaming.sinks import batch_log_writer, compact_batch_log, read_batch_log, run_until_caught_up
 
 from .conftest import as_rows
 from .helpers import orders
@@ -135,3 +135,20 @@ def test_late_older_row_does_not_move_last_order(spark):
     run_until_caught_up(streams.start_customer_last_order(spark, landing, f"{work}/log", f"{work}/ck"))
     got = {r.customer_name: r.last_order_date for r in streams.read_customer_last_order(spark, f"{work}/log").collect()}
     assert got == {"Ann": dt.date(2019, 3, 1), None: dt.date(2018, 1, 1)}
+
+
+def test_compacting_a_log_changes_nothing_and_spares_old_batches(spark):
+    log, schema = f"{tempfile.mkdtemp(prefix='stream-log-')}/log", streams.LAST_ORDER
+    write, day = batch_log_writer(log), dt.date(2019, 1, 1)
+    compact_batch_log(spark, log, schema, ["customer_name"])  # nothing there yet
+    expected = {}
+    for batch in range(6):
+        changed = {name: day + dt.timedelta(days=batch) for name in ("Ann", None, f"New {batch}")}
+        write(spark.createDataFrame(list(changed.items()), schema), batch)
+        expected |= changed
+        if batch in (0, 2, 4):
+            compact_batch_log(spark, log, schema, ["customer_name"])
+            compact_batch_log(spark, log, schema, ["customer_name"])
+        assert {r.customer_name: r.last_order_date for r in streams.read_customer_last_order(spark, log).collect()} == expected
+    rows = read_batch_log(spark, log, schema)
+    assert sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()) == [3, 4, 5]
