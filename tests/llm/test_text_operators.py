@@ -238,7 +238,16 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, nothing):
 
 
 def test_empty_texts_score_as_an_end_alone(docs):
-    rows = by_id(score_documents(docs, F.lit(True), most_documents=5, copies=1, rounds=1))
+    rows = by_id(score_documents(docs, F.lit(True), copies=1, rounds=1))
     assert rows[21].n_tokens == rows[24].n_tokens == 1
     assert rows[21].score == pytest.approx(rows[24].score)
     assert rows[0].n_known == rows[0].n_tokens
+
+
+def test_language_model_learns_from_every_document(spark):
+    # Many short texts in random order, and fewer long ones, last by the hash of their ids, in a fixed order.
+    ids = [r.id for r in spark.range(2600).orderBy(F.xxhash64("id")).collect()]
+    ordered = " ".join(f"w{i % 10}" for i in range(400))
+    texts = [(i, word_soup(i, 40, 10) if at < 2000 else ordered) for at, i in enumerate(ids)]
+    row = by_id(score_documents(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(True)))[ids[-1]]
+    assert row.score > 0.8 * row.base_score
