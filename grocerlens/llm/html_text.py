@@ -158,8 +158,8 @@ def main_text(html: str | None) -> str:
             article = element
     if article is None:
         return ""
-    linked: dict[str, int] = defaultdict(int)
-    length: dict[str, int] = defaultdict(int)
+    linked: dict[int, int] = defaultdict(int)
+    length: dict[int, int] = defaultdict(int)
     inside = [p for p in pieces if _within(p.element, article)]
     for piece in inside:
         top = _list_of(piece.element)
@@ -179,11 +179,11 @@ def _within(element: _Element | None, article: _Element) -> bool:
     return element is not None
 
 
-def _list_of(element: _Element | None) -> str:
-    """Path of the innermost list that holds an element, empty outside lists."""
+def _list_of(element: _Element | None) -> int:
+    """Identity of the innermost list that holds an element, 0 outside lists."""
     while element is not None and element.tag not in ("ul", "ol", "dl"):
         element = element.parent
-    return element.path if element is not None else ""
+    return id(element) if element is not None else 0
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -251,3 +251,11 @@ def test_language_model_learns_from_every_document(spark):
     texts = [(i, word_soup(i, 40, 10) if at < 2000 else ordered) for at, i in enumerate(ids)]
     row = by_id(score_documents(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(True)))[ids[-1]]
     assert row.score > 0.8 * row.base_score
+
+
+def test_main_text_judges_each_list_by_itself():
+    # A page made up for the test.
+    links = "".join(f"<li><a href=/{i}>Another story, number {i}</a></li>" for i in range(9))
+    for n in (1, 9):
+        page = f"<article><p>Apples are red, green, and sometimes yellow.</p><ul>{'<li>one thing</li>' * n}</ul><ul>{links}</ul></article>"
+        assert html_text.main_text(page) == "Apples are red, green, and sometimes yellow." + " one thing" * n
