@@ -52,6 +52,9 @@ class _Element:
     path: str
     aside: bool
     parent: _Element | None
+    named_aside: bool = False
+    holds_article: bool = False
+    length: int = 0
     weight: float = 0.0
 
 
@@ -64,13 +67,21 @@ class _Piece:
     score: float = 0.0
 
 
-def _called_aside(tag: str, attributes: str, parent: _Element) -> bool:
-    if tag in _ASIDE or (tag == "header" and "/article" not in parent.path and "/main" not in parent.path):
-        return True
-    if tag in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
-    names = " ".join("".join(groups) for groups in _NAMES.findall(attributes)).lower()
-    return not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+def _is_aside(tag: str, parent: _Element) -> bool:
+    return tag in _ASIDE or (tag == "header" and "/article" not in parent.path and "/main" not in parent.path)
+
+
+def _called_aside(attributes: str) -> bool:
+    """Whether a whole class, id or role is an aside's; ``with-sidebar`` or ``article-header`` is none."""
+    names = " ".join("".join(groups) for groups in _NAMES.findall(attributes)) if "=" in attributes else ""
+    return not _ASIDE_NAMES.isdisjoint(names.lower().split())
+
+
+def _up(element: _Element | None) -> Iterator[_Element]:
+    """An element and all that it lies in."""
+    while element is not None:
+        yield element
+        element = element.parent
 
 
 def _pieces(html: str) -> list[_Piece]:
@@ -103,9 +114,26 @@ def _pieces(html: str) -> list[_Piece]:
                 at = _closed(at, {"p"}, _INLINE)
             if tag in _ENDS_ITSELF:
                 at = _closed(at, _ENDS_ITSELF[tag], None)
-            at = _Element(tag, f"{at.path}/{tag}", at.aside or _called_aside(tag, attributes, at), at)
+            called = _called_aside(attributes)
+            if tag in ("article", "main") and not called:
+                for element in _up(at):
+                    element.holds_article = True
+            named = called and tag not in ("html", "body", "main", "article")
+            at = _Element(tag, f"{at.path}/{tag}", at.aside or _is_aside(tag, at), at, named)
     read(len(html))
-    return pieces
+    return _without_named_asides(pieces)
+
+
+def _without_named_asides(pieces: list[_Piece]) -> list[_Piece]:
+    """Drop parts by their names, but for those that hold the article element or, where there is none, most of the text."""
+    marked = any(e.holds_article for p in pieces for e in _up(p.element))
+    total = 0
+    for piece in pieces:
+        size = len(piece.text.strip())
+        total += size
+        for element in _up(piece.element):
+            element.length += size
+    return [p for p in pieces if not any(e.named_aside and not e.holds_article and (marked or 2 * e.length <= total) for e in _up(p.element))]
 
 
 def _closed(at: _Element, ended: set[str], through: set[str] | None) -> _Element:
@@ -179,11 +207,9 @@ def _within(element: _Element | None, article: _Element) -> bool:
     return element is not None
 
 
-def _list_of(element: _Element | None) -> int:
+def _list_of(element: _Element) -> int:
     """Identity of the innermost list that holds an element, 0 outside lists."""
-    while element is not None and element.tag not in ("ul", "ol", "dl"):
-        element = element.parent
-    return id(element) if element is not None else 0
+    return next((id(e) for e in _up(element) if e.tag in ("ul", "ol", "dl")), 0)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -259,3 +259,12 @@ def test_main_text_judges_each_list_by_itself():
     for n in (1, 9):
         page = f"<article><p>Apples are red, green, and sometimes yellow.</p><ul>{'<li>one thing</li>' * n}</ul><ul>{links}</ul></article>"
         assert html_text.main_text(page) == "Apples are red, green, and sometimes yellow." + " one thing" * n
+
+
+def test_main_text_keeps_articles_in_elements_named_after_asides():
+    # Pages made up for the test.
+    body = "<article><div class=article-header><h1>Fruit</h1></div><p>Apples are red, green, and sometimes yellow.</p></article>"
+    for wrapper in ("class='content with-sidebar'", "id=page class=has-sidebar", "class=overlay"):
+        page = f"<body><div {wrapper}>{body}<div class='box sidebar'><p>Buy now, or else!</p></div></div></body>"
+        assert html_text.main_text(page) == "Fruit Apples are red, green, and sometimes yellow."
+    assert html_text.main_text("<body><div class=ad>Buy now, or else, or later!</div><article><p>Short.</p></article></body>") == "Short."
