@@ -4,8 +4,8 @@ Every piece of text has a path of tags from the root to it.  Article text sits
 on few paths that hold much text and punctuation for each piece; menus and
 teasers sit on paths that hold little.  Both ratios are added up by path,
 smoothed along the page, fused into one score and held against the page's mean.
-The element that holds most of what passes is the article; what it holds is the
-main text, headings and short paragraphs included, but for link lists and parts
+The element that holds most of what passes, with the text around it that is not
+links, is the article; what it holds is the main text, headings and short paragraphs included, but for link lists and parts
 that name themselves adverts, menus, forms, notices or comments.
 """
 
@@ -186,6 +186,7 @@ def main_text(html: str | None) -> str:
             article = element
     if article is None:
         return ""
+    article = _whole_article(article, pieces)
     linked: dict[int, int] = defaultdict(int)
     length: dict[int, int] = defaultdict(int)
     inside = [p for p in pieces if _within(p.element, article)]
@@ -201,6 +202,21 @@ def main_text(html: str | None) -> str:
     return " ".join(" ".join("".join(texts) for texts in blocks.values()).split())
 
 
+def _whole_article(part: _Element, pieces: list[_Piece]) -> _Element:
+    """The article around its heaviest part: the outermost element that adds more text than links, up to an article or main."""
+    plain: dict[int, int] = defaultdict(int)
+    for piece in pieces:
+        for element in _up(piece.element):
+            plain[id(element)] += len(piece.text.strip()) * (-1 if piece.linked else 1)
+    found = part
+    for element in _up(part):
+        if plain[id(element)] > plain[id(found)]:
+            found = element
+        if element.tag in ("article", "main"):
+            return element
+    return found
+
+
 def _within(element: _Element | None, article: _Element) -> bool:
     while element is not None and element is not article:
         element = element.parent

@@ -268,3 +268,14 @@ def test_main_text_keeps_articles_in_elements_named_after_asides():
         page = f"<body><div {wrapper}>{body}<div class='box sidebar'><p>Buy now, or else!</p></div></div></body>"
         assert html_text.main_text(page) == "Fruit Apples are red, green, and sometimes yellow."
     assert html_text.main_text("<body><div class=ad>Buy now, or else, or later!</div><article><p>Short.</p></article></body>") == "Short."
+
+
+def test_main_text_keeps_whole_articles():
+    # Pages made up for the test.
+    long = "Apples are red, green, and sometimes yellow; pears are not. " * 20
+    text = " ".join(long.split())
+    nested = f"<body><article><h1>Fruit</h1><p>Intro.</p><div><p>{long}</p></div></article></body>"
+    assert html_text.main_text(nested) == f"Fruit Intro. {text}"
+    assert html_text.main_text(nested.replace("article", "div")) == f"Fruit Intro. {text}"
+    quote = "<article>" + "<p>A paragraph, not long.</p>" * 10 + f"<blockquote><p>{long}</p></blockquote></article>"
+    assert html_text.main_text(quote) == "A paragraph, not long. " * 10 + text
