@@ -8,6 +8,7 @@ itself, and a removed one gives up only its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,11 +44,13 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float], new_we
     names = {"shard", "slot", "grown_shard", "_part", "_before"} & set(records.columns)
     if names:
         raise ValueError(f"records already have columns {sorted(names)}")
+    # All columns that can be hashed, so that the rows of a frequent key are numbered in many parts.
+    spread = [F.col(f"`{field.name}`") for field in records.schema if not re.search("map<|variant", field.dataType.simpleString())]
     placed = records.withColumns(
         {
             "shard": shard_of(F.col(key), weights),
             "grown_shard": shard_of(F.col(key), [*weights, new_weight]),
-            "_part": F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(NUMBERING_PARTS)).cast("int"),
+            "_part": F.pmod(F.xxhash64(*spread, F.lit("slot")), F.lit(NUMBERING_PARTS)).cast("int"),
         }
     )
     # Counts per shard and part: at most NUMBERING_PARTS rows for each shard, whatever the input.

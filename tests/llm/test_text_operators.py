@@ -279,3 +279,11 @@ def test_main_text_keeps_whole_articles():
     assert html_text.main_text(nested.replace("article", "div")) == f"Fruit Intro. {text}"
     quote = "<article>" + "<p>A paragraph, not long.</p>" * 10 + f"<blockquote><p>{long}</p></blockquote></article>"
     assert html_text.main_text(quote) == "A paragraph, not long. " * 10 + text
+
+
+def test_rows_of_a_frequent_key_are_numbered_in_many_parts(spark):
+    records = spark.range(4000).select(F.when(F.col("id") < 2000, F.col("id")).alias("key"), "id")
+    rows = sharding.assign_shards(records, "key", [1.0]).collect()
+    assert sorted(r.slot for r in rows) == list(range(4000))
+    slots = [r.slot for r in rows if r.key is None]
+    assert max(slots) - min(slots) >= 3000
