@@ -22,6 +22,7 @@ from grocerlens.llm import (
     decontamination,
     embedding_neighbours,
     html_text,
+    packing,
     recurrent_lm,
     repeated_spans,
     sharding,
@@ -125,3 +126,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_library(spark)
     found = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4,096 tokens, with a checksum of its ids."""
+    packed = packing.pack_documents(read_documents(spark, data_dir))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
