@@ -23,6 +23,7 @@ from grocerlens.llm import (
     embedding_neighbours,
     html_text,
     packing,
+    ranked_search,
     recurrent_lm,
     repeated_spans,
     sharding,
@@ -132,3 +133,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4,096 tokens, with a checksum of its ids."""
     packed = packing.pack_documents(read_documents(spark, data_dir))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
