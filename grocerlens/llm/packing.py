@@ -14,6 +14,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,9 @@ from grocerlens.llm.word_arrays import find_words, slices
 from grocerlens.session import checkpointed
 
 #: Text tokenised at a time inside a task.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+#: Words whose ids a worker keeps, about: beyond them it starts anew.
+WORDS_KEPT = 1 << 21
 _PIECES = "part int, nth long, doc_id long, start long, length int, ids binary, doc_tokens long"
 
 
@@ -70,35 +73,74 @@ def lay_out(histogram: dict[int, int], room: int) -> list[Run]:
     return runs
 
 
-def _token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts one after another, an end behind each, and how many each text has.
+class WordIds:
+    """Ids of the words met so far, found by hash.
 
     The tokenizer never joins what white space parts, so each distinct word is encoded once.
     """
-    words = find_words(texts)
-    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    spans = zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)
-    encoded = tokenizer.encode_batch([data[a:b].decode("utf-8", "replace") for a, b in spans], add_special_tokens=False)
-    ids = [np.array(e.ids, np.uint32) for e in encoded] + [np.array([end_id], np.uint32)]
-    sizes = np.array([len(x) for x in ids])
-    held, begins = np.concatenate(ids), np.cumsum(sizes) - sizes
-    tokens = np.insert(which, words.doc_first[1:], len(first))
-    taken = sizes[tokens]
-    ends = np.concatenate([[0], np.cumsum(taken)])
-    flat = held[np.repeat(begins[tokens] - ends[:-1], taken) + np.arange(ends[-1])]
-    return flat, np.diff(ends[words.doc_first + np.arange(len(texts) + 1)])
+
+    def __init__(self, tokenizer: str, end_id: int) -> None:
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = True
+        self.end_id = end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids = np.array([self.end_id], np.uint32)
+
+    def _learn(self, hashes: np.ndarray, spelled: list[bytes]) -> None:
+        """Add new words, sorted by hash."""
+        ids, sizes = [self.ids], []
+        for at in range(0, len(spelled), 10_000):
+            texts = [word.decode("utf-8", "replace") for word in spelled[at : at + 10_000]]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        sizes = np.array(sizes, np.int32)
+        at = np.searchsorted(self.hashes, hashes)
+        self.begins = np.insert(self.begins, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes, self.hashes = np.insert(self.sizes, at, sizes), np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate(ids)
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, an end behind each, and how many each text has."""
+        words = find_words(texts)
+        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > WORDS_KEPT:
+            self._forget()
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        if new.any():
+            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
+            self._learn(distinct[new], [words.data[a:b].tobytes() for a, b in spans])
+        at = np.searchsorted(self.hashes, distinct)
+        begins, sizes = np.append(self.begins[at], 0), np.append(self.sizes[at], 1)
+        tokens = np.insert(which, words.doc_first[1:], len(distinct))
+        taken = sizes[tokens]
+        ends = np.concatenate([[0], np.cumsum(taken, dtype=np.int64)])
+        flat = self.ids[np.repeat(begins[tokens] - ends[:-1], taken) + np.arange(ends[-1])]
+        return flat, np.diff(ends[words.doc_first + np.arange(len(texts) + 1)])
+
+
+_known: dict[int, WordIds] = {}
+
+
+def _words_of(tokenizer: Broadcast, end_id: int) -> WordIds:
+    """The worker's words for one tokenizer; they last from task to task."""
+    if id(tokenizer.value) not in _known or _known[id(tokenizer.value)].end_id != end_id:
+        _known.clear()
+        _known[id(tokenizer.value)] = WordIds(tokenizer.value, end_id)
+    return _known[id(tokenizer.value)]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, room: int) -> Iterator[pa.RecordBatch]:
     """Pieces of every document, numbered within the partition by length."""
-    model = Tokenizer.from_str(tokenizer.value)
-    model.encode_special_tokens = True
+    words = _words_of(tokenizer, end_id)
     context = TaskContext.get()
     part, seen = context.partitionId() if context else 0, np.zeros(room + 1, np.int64)
     for batch in batches:
         for texts in slices(batch, most_bytes=_SLICE_BYTES):
-            ids, tokens = _token_ids(texts["text"], model, end_id)
+            ids, tokens = words.of_texts(texts["text"])
             pieces = -(-tokens // room)
             document = np.repeat(np.arange(len(tokens)), pieces)
             start = (np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * room
