@@ -131,8 +131,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4,096 tokens, with a checksum of its ids."""
-    packed = packing.pack_documents(read_documents(spark, data_dir))
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    pieces = packing.cut_documents(read_documents(spark, data_dir))
+    packed = packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:

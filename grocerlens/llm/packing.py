@@ -32,7 +32,7 @@ from grocerlens.session import checkpointed
 _SLICE_BYTES = 4 << 20
 #: Words whose ids a worker keeps, about: beyond them it starts anew.
 WORDS_KEPT = 1 << 21
-_PIECES = "part int, nth long, doc_id long, start long, length int, ids binary, doc_tokens long"
+_PIECES = "part int, nth long, doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
 class Run(NamedTuple):
@@ -157,51 +157,60 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, r
                 "nth": pa.array(nth),
                 "doc_id": texts["doc_id"].take(pa.array(document)),
                 "start": pa.array(start),
-                "length": pa.array(length.astype(np.int32)),
+                "length": pa.array(length),
                 "ids": pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))]),
                 "doc_tokens": pa.array(tokens[document]),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 2, sequence_tokens: int = 4096) -> DataFrame:
-    """Every document's tokens, cut into pieces and packed into sequences of up to ``sequence_tokens``.
+def cut_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 2, sequence_tokens: int = 4096) -> DataFrame:
+    """Every document's tokens in pieces of up to ``sequence_tokens``, saved for :func:`place_pieces`.
 
     One row per piece: ``doc_id``, ``start`` (tokens of its document before it),
-    ``length``, ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``,
-    ``sequence_id`` (from 0, without gaps) and ``offset`` in the sequence.  Pieces
-    of a sequence follow one another without gaps.
+    ``length``, ``ids`` (little-endian unsigned 32-bit integers) and ``doc_tokens``;
+    ``part`` and ``nth`` number the pieces of each length.
 
     ``tokenizer_file`` is a file of the tokenizers library whose tokens never span
     white space; it defaults to the word-based one in the folder ``TOKENIZER_DIR``.
     ``end_id`` ends every document.  A NULL or empty text is that end alone.  Every
-    row is packed, repeated and missing ids included; other columns are not read.
+    row is cut, repeated and missing ids included; other columns are not read.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as source:
         tokenizer = docs.sparkSession.sparkContext.broadcast(source.read())
     cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, room=sequence_tokens)
-    # Saved, since ranks hold only while rows keep their partition and order.
-    pieces = checkpointed(docs.select("doc_id", "text").mapInArrow(cut, _PIECES))
+    return checkpointed(docs.select("doc_id", "text").mapInArrow(cut, _PIECES))
+
+
+def place_pieces(pieces: DataFrame, sequence_tokens: int = 4096) -> DataFrame:
+    """Pieces with their ``sequence_id`` (from 0, without gaps) and their ``offset`` in the sequence.
+
+    ``pieces`` come from :func:`cut_documents`; columns may have been added or left
+    out but for ``part``, ``nth`` and ``length``.  What isn't carried along isn't
+    shuffled.  Pieces of a sequence follow one another without gaps.
+    """
     counts = checkpointed(pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n")))
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    runs = docs.sparkSession.createDataFrame(
+    runs = pieces.sparkSession.createDataFrame(
         lay_out(histogram, sequence_tokens),
-        "length int, first_rank long, copies int, packs long, first_sequence long, held int",
+        "length long, first_rank long, copies int, packs long, first_sequence long, held int",
     )
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranked = counts.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0)))
     end_rank = F.col("first_rank") + F.col("copies") * F.col("packs")
     met = ranked.join(F.broadcast(runs), "length").where((F.col("first_rank") < F.col("base") + F.col("n")) & (end_rank > F.col("base")))
-    rank = F.col("base") + F.col("nth")
-    placed = pieces.join(met.drop("n"), ["part", "length"]).where((rank >= F.col("first_rank")) & (rank < end_rank))
-    within = rank - F.col("first_rank")
-    return placed.select(
-        "doc_id",
-        "start",
-        F.col("length").cast("long").alias("length"),
-        "ids",
-        "doc_tokens",
-        (F.col("first_sequence") + F.floor(within / F.col("copies"))).cast("long").alias("sequence_id"),
-        (F.col("held") + within % F.col("copies") * F.col("length")).cast("long").alias("offset"),
+    # One struct, so that no column of the pieces can clash with these.
+    run = F.struct("base", "first_rank", "copies", "packs", "first_sequence", "held").alias("_run")
+    placed = pieces.join(met.select("part", "length", run), ["part", "length"])
+    within = F.col("_run.base") + F.col("nth") - F.col("_run.first_rank")
+    return placed.where((within >= 0) & (within < F.col("_run.copies") * F.col("_run.packs"))).select(
+        *(pieces[c] for c in pieces.columns if c not in ("part", "nth")),
+        (F.col("_run.first_sequence") + F.floor(within / F.col("_run.copies"))).cast("long").alias("sequence_id"),
+        (F.col("_run.held") + within % F.col("_run.copies") * F.col("length")).cast("long").alias("offset"),
     )
+
+
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 2, sequence_tokens: int = 4096) -> DataFrame:
+    """Pieces of :func:`cut_documents`, ids included, where :func:`place_pieces` puts them."""
+    return place_pieces(cut_documents(docs, tokenizer_file, end_id, sequence_tokens), sequence_tokens)
