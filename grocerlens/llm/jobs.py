@@ -23,6 +23,7 @@ from grocerlens.llm import (
     embedding_neighbours,
     html_text,
     packing,
+    phrases,
     ranked_search,
     recurrent_lm,
     repeated_spans,
@@ -139,3 +140,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return ranked_search.search(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    return phrases.collocations(read_documents(spark, data_dir))

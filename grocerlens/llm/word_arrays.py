@@ -21,7 +21,7 @@ SLICE_BYTES = 2 << 20
 _BLOCK = 1 << 18
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective mix of 64-bit integers in which every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(30))
     x = x * np.uint64(0xBF58476D1CE4E5B9)
@@ -32,7 +32,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -127,7 +127,7 @@ def _span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
             out[a:b] = sums[where[a:b] - low]
         total = sums[-1]
     undo = _powers(pow(_BASE_INVERSE, _BLOCK, 1 << 64), len(data) // _BLOCK + 1)
-    return _mixed((at_end - at_start) * undo[starts // _BLOCK] * _DOWN[starts % _BLOCK] + (ends - starts).astype(np.uint64))
+    return mixed((at_end - at_start) * undo[starts // _BLOCK] * _DOWN[starts % _BLOCK] + (ends - starts).astype(np.uint64))
 
 
 def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -137,7 +137,7 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * _powers(_BASE, len(hashes)), out=sums[1:])
-    return _mixed((sums[n:] - sums[:-n]) * _powers(_BASE_INVERSE, count) + np.uint64(n))
+    return mixed((sums[n:] - sums[:-n]) * _powers(_BASE_INVERSE, count) + np.uint64(n))
 
 
 def complete_runs(words: Words, n: int) -> np.ndarray:
