@@ -33,7 +33,7 @@ _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _IN_WORD = ~_BREAKS & ~np.isin(np.arange(256), [32, 9])
 #: How many leading bits of the first three words' hashes make up a place in the order of ranges.
 _BITS = (24, 20, 20)
-_PARTS = "range int, words binary, sizes array<int>, labels binary, targets binary, firsts binary, langs array<string>, spelled array<string>"
+_PARTS = "range int, words binary, sizes array<int>, labels binary, targets binary, degrees binary, langs array<string>, spelled array<string>"
 _FOUND = "words array<long>, lang string, text string, n long"
 
 
@@ -85,15 +85,17 @@ class CountAutomaton:
         return np.stack(columns, axis=1), states
 
     def packed(self) -> list:
-        """Sizes of the levels, and all levels' arrays as bytes."""
-        sizes = [len(x) for level in (self.labels, self.firsts) for x in level]
-        return [sizes, *(np.concatenate(x).astype("<u4").tobytes() for x in (self.labels, self.targets, self.firsts))]
+        """Sizes of the levels, and all levels' labels, targets and transitions per state as bytes."""
+        degrees = [np.diff(first) for first in self.firsts]
+        sizes = [len(x) for level in (self.labels, degrees) for x in level]
+        return [sizes, *(np.concatenate(x).astype("<u4").tobytes() for x in (self.labels, self.targets, degrees))]
 
     @classmethod
     def unpacked(cls, sizes: list[int], *levels: bytes) -> CountAutomaton:
         steps, states = np.cumsum(sizes[: LONGEST - 1]), np.cumsum(sizes[LONGEST:-1])
         parts = (np.frombuffer(x, "<u4").astype(np.int64) for x in levels)
-        return cls(*(np.split(x, at) for x, at in zip(parts, (steps, steps, states), strict=True)))
+        labels, targets, degrees = (np.split(x, at) for x, at in zip(parts, (steps, steps, states), strict=True))
+        return cls(labels, targets, [np.concatenate([[0], np.cumsum(x)]) for x in degrees])
 
 
 def _united(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +211,7 @@ def _automata(batches: Iterator[pa.RecordBatch], borders: np.ndarray) -> Iterato
             local = local.reshape(-1, LONGEST)
             beginning = pa.array(np.searchsorted(block.distinct, hashes[labels[np.unique(local[:, 0])]]))
             row = [number, hashes[labels].tobytes(), *CountAutomaton.build(local, counts[there]).packed()]
-            names = ["range", "words", "sizes", "labels", "targets", "firsts", "langs", "spelled"]
+            names = ["range", "words", "sizes", "labels", "targets", "degrees", "langs", "spelled"]
             columns = [pa.array([v], t) for v, t in zip(row, [pa.int32(), pa.binary(), pa.list_(pa.int32()), *[pa.binary()] * 3], strict=True)]
             for texts in (block.langs, block.spelled):
                 columns.append(pa.ListArray.from_arrays(pa.array([0, len(beginning)], pa.int32()), texts.take(beginning)))
@@ -223,7 +225,7 @@ def _unite(parts: pa.Table, borders: np.ndarray, least: int) -> pa.Table:
     hashes = np.unique(np.concatenate(dictionaries))
     windows, counts, beginnings = [], [], []
     for row, words in enumerate(dictionaries):
-        packed = [parts[c][row].as_py() for c in ("sizes", "labels", "targets", "firsts")]
+        packed = [parts[c][row].as_py() for c in ("sizes", "labels", "targets", "degrees")]
         local, n = CountAutomaton.unpacked(*packed).windows()
         known = np.searchsorted(hashes, words).astype(np.uint32)
         windows.append(known[local])
