@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from grocerlens.llm import byte_bpe, decontamination, html_text, repeated_spans, separator_scan, sharding, simhash, toxicity
+from grocerlens.llm import byte_bpe, decontamination, html_text, recurrent_lm, repeated_spans, separator_scan, sharding, simhash, toxicity
 from grocerlens.llm.recurrent_lm import score_documents
 
 DOCS = "doc_id long, text string, lang string, n_chars long"
@@ -287,3 +290,52 @@ def test_rows_of_a_frequent_key_are_numbered_in_many_parts(spark):
     assert sorted(r.slot for r in rows) == list(range(4000))
     slots = [r.slot for r in rows if r.key is None]
     assert max(slots) - min(slots) >= 3000
+
+
+def test_language_model_base_score_and_counts(spark):
+    texts = made_up_texts() + [(100 + i, word_soup(i, 30, 60).replace("w1", "W1"), "en", 0) for i in range(60)]
+    teaches = F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False))
+    found = by_id(score_documents(spark.createDataFrame(texts, DOCS), teaches))
+
+    def tokens(text: str | None) -> list[str | None]:
+        return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+
+    counts = Counter(t for i, text, *_ in texts if i is not None and i % 2 == 0 for t in tokens(text))
+    total, distinct = sum(counts.values()), len(counts)
+    for i, text, *_ in texts:
+        words = tokens(text)
+        row = found[i]
+        base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (distinct + 1))) for t in words)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(counts[t] > 0 for t in words), total)
+        assert row.base_score == pytest.approx(base)
+
+
+def test_language_model_without_training_rows_knows_nothing(docs):
+    rows = score_documents(docs, F.lit(False)).collect()
+    assert {(r.n_known, r.train_tokens) for r in rows} == {(0, 0)} and all(math.isfinite(r.score) for r in rows)
+
+
+def test_language_model_gradients_match_small_steps():
+    weights = {k: v.astype(np.float64) for k, v in recurrent_lm.new_weights(1).items()}
+    rng = np.random.default_rng(2)
+    targets = rng.integers(0, recurrent_lm.FREQUENT + recurrent_lm.ENDINGS, (6, 3))
+    inputs, state = np.roll(targets, 1, axis=0), rng.standard_normal((3, recurrent_lm.HIDDEN)) / 2
+    found, _, _ = recurrent_lm.gradients(weights, inputs, targets, state)
+    for name, values in weights.items():
+        at = np.unravel_index(np.abs(found[name]).argmax(), values.shape)
+        losses = []
+        for step in (0.01, -0.01):
+            moved = {**weights, name: values.copy()}
+            moved[name][at] += step
+            losses.append(recurrent_lm.gradients(moved, inputs, targets, state)[2])
+        assert found[name][at] == pytest.approx((losses[0] - losses[1]) / 0.02, rel=0.02)
+
+
+def test_a_very_long_text_costs_memory_by_its_own_length():
+    lengths = np.array([1_000_000, *[50] * 300])
+    tracemalloc.start()
+    dealt = recurrent_lm.Lanes.deal(lengths, 256)
+    windows = sum(int(there.sum()) for _, there in dealt.windows())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert windows == lengths.sum() and peak < 10e6
