@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from grocerlens.operators import (
+    as_known,
     baskets,
     corrections,
     customers,
@@ -24,6 +25,8 @@ from grocerlens.operators import (
     forecast,
     geography,
     margins,
+    name_matches,
+    order_waits,
     products,
     quality,
     returning,
@@ -38,6 +41,7 @@ from grocerlens.sources.tables import (
     BASE_COLUMNS,
     CORRECTIONS,
     FEED,
+    ITEMS,
     ORDERS,
     read_city_directory,
     read_corrections,
@@ -46,6 +50,7 @@ from grocerlens.sources.tables import (
     read_orders,
 )
 from grocerlens.streaming import jobs as streams
+from grocerlens.streaming import lapses, order_lines
 from grocerlens.streaming.sinks import run_until_caught_up
 
 
@@ -107,6 +112,18 @@ def run_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.sales_restatement(read_orders(spark, data_dir), read_corrections(spark, data_dir))
 
 
+def run_orders_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_known.orders_as_known(read_orders(spark, data_dir), read_corrections(spark, data_dir))
+
+
+def run_time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_waits.time_to_next_order(read_orders(spark, data_dir))
+
+
+def run_customer_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return name_matches.customer_name_matches(read_orders(spark, data_dir))
+
+
 def run_export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_folder(spark, "export_reports", data_dir)
     return export.export_bi_reports(read_orders(spark, data_dir), out)
@@ -133,7 +150,7 @@ def run_city_region_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_folder(spark, "stream_feed_ingest", data_dir)
     queries = streams.start_feed_ingest(
-        spark, data_dir, f"{out}/out", f"{out}/checkpoint", pattern=f"{FEED}.parquet"
+        spark, streams.table_landing(spark, data_dir, FEED), f"{out}/out", f"{out}/checkpoint"
     )
     for query in queries:
         run_until_caught_up(query)
@@ -143,7 +160,7 @@ def run_stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_folder(spark, "stream_order_corrections", data_dir)
     query = streams.start_corrections(
-        spark, data_dir, f"{out}/log", f"{out}/checkpoint", pattern=f"{CORRECTIONS}.parquet"
+        spark, streams.table_landing(spark, data_dir, CORRECTIONS), f"{out}/log", f"{out}/checkpoint"
     )
     run_until_caught_up(query)
     return streams.current_orders(read_orders(spark, data_dir), f"{out}/log")
@@ -152,7 +169,7 @@ def run_stream_order_corrections(spark: SparkSession, data_dir: str) -> DataFram
 def run_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_folder(spark, "stream_daily_sales", data_dir)
     query = streams.start_daily_sales(
-        spark, data_dir, f"{out}/log", f"{out}/checkpoint", pattern=f"{ORDERS}.parquet"
+        spark, streams.table_landing(spark, data_dir, ORDERS), f"{out}/log", f"{out}/checkpoint"
     )
     run_until_caught_up(query)
     return streams.read_daily_sales(spark, f"{out}/log")
@@ -161,12 +178,26 @@ def run_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_customer_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_folder(spark, "stream_customer_last_order", data_dir)
     query = streams.start_customer_last_order(
-        spark, data_dir, f"{out}/log", f"{out}/checkpoint", pattern=f"{ORDERS}.parquet"
+        spark, streams.table_landing(spark, data_dir, ORDERS), f"{out}/log", f"{out}/checkpoint"
     )
     run_until_caught_up(query)
     return streams.read_customer_last_order(spark, f"{out}/log")
 
 
+def run_stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_folder(spark, "stream_order_lines", data_dir)
+    landings = [streams.table_landing(spark, data_dir, name) for name in (ORDERS, ITEMS)]
+    run_until_caught_up(order_lines.start_order_lines(spark, *landings, f"{out}/log", f"{out}/checkpoint"))
+    return order_lines.read_order_lines(spark, f"{out}/log")
+
+
+def run_stream_lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_folder(spark, "stream_lapsed_customers", data_dir)
+    landing = streams.table_landing(spark, data_dir, ORDERS)
+    run_until_caught_up(lapses.start_lapsed_customers(spark, landing, f"{out}/out", f"{out}/checkpoint"))
+    return lapses.read_lapsed_customers(spark, f"{out}/out")
+
+
 # -- profiling ---------------------------------------------------------------
 
 

@@ -1,8 +1,8 @@
 """Continuous jobs over landing folders of Parquet files.
 
 Each ``start_*`` function wires a streaming query and returns it started;
-``landing`` is a folder of Parquet files, optionally narrowed
-to the file names matching ``pattern``; pass ``available_now=False`` to keep it running on a processing-time
+``landing`` is a folder of Parquet files or a pattern for its
+path, as :func:`table_landing` gives for a table; pass ``available_now=False`` to keep it running on a processing-time
 trigger instead of stopping once the folder is caught up.  Progress (source
 offsets, aggregation state) lives in the checkpoint folder, so stopping and
 starting again with the same paths resumes where the query left off.
@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grocerlens.functions import utc_midnight_micros
 from grocerlens.operators.corrections import CHANGE_OPS, VALUE_COLUMNS, apply_changes, keyed_orders
 from grocerlens.sources.feed import parse_feed_lines
-from grocerlens.sources.tables import BASE_COLUMNS, CHANGE_EVENTS, FEED_LINES, LOADED_ORDERS, ORDER_FIELDS
+from grocerlens.sources.tables import BASE_COLUMNS, CHANGE_EVENTS, FEED_LINES, LOADED_ORDERS, ORDER_FIELDS, read_table, table_path
 from grocerlens.streaming.sinks import batch_log_writer, newest_per_key, read_batch_log
 
 CHANGE_LOG = T.StructType(
@@ -53,18 +53,25 @@ LAST_ORDER = T.StructType(
 )
 
 
-def _source(
-    spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None, pattern: str | None
-) -> DataFrame:
+def table_landing(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A path pattern under which a table's files can be streamed, be it one file or a folder of them.
+
+    Spark streams single files only through a pattern, so the path's last letter is
+    written as one.  A table that isn't there is an error.
+    """
+    read_table(spark, data_dir, name)
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def stream_source(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     return reader.parquet(landing)
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
@@ -75,19 +82,18 @@ def start_feed_ingest(
     checkpoint: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Ingest feed files from ``landing``: typed orders to ``output/orders``, rejects to ``output/quarantine``."""
-    parsed = parse_feed_lines(_source(spark, landing, FEED_LINES, files_per_batch, pattern))
+    parsed = parse_feed_lines(stream_source(spark, landing, FEED_LINES, files_per_batch))
     accepted = parsed.where(F.col("reason").isNull()).select(*BASE_COLUMNS).dropDuplicates(BASE_COLUMNS)
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    orders = _trigger(
+    orders = trigger(
         accepted.writeStream.format("parquet")
         .option("path", f"{output}/orders")
         .option("checkpointLocation", f"{checkpoint}/orders"),
         available_now,
     ).start()
-    quarantine = _trigger(
+    quarantine = trigger(
         rejected.writeStream.format("parquet")
         .option("path", f"{output}/quarantine")
         .option("checkpointLocation", f"{checkpoint}/quarantine"),
@@ -107,10 +113,9 @@ def start_corrections(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamingQuery:
     """Keep the winning change per order id as state; write changed winners to the batch log ``log``."""
-    changes = _source(spark, landing, CHANGE_EVENTS, files_per_batch, pattern).where(F.col("op").isin(*CHANGE_OPS))
+    changes = stream_source(spark, landing, CHANGE_EVENTS, files_per_batch).where(F.col("op").isin(*CHANGE_OPS))
     winner = F.max(F.struct("changed_at", "change_id", "op", *VALUE_COLUMNS)).alias("c")
     latest = changes.groupBy("order_id").agg(winner).select("order_id", "c.*")
     writer = (
@@ -118,7 +123,7 @@ def start_corrections(
         .foreachBatch(batch_log_writer(log))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def current_orders(loaded: DataFrame, log: str) -> DataFrame:
@@ -138,7 +143,6 @@ def start_daily_sales(
     late_days: int = 7,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamingQuery:
     """Running orders and sales per order date, ignoring rows loaded more than ``late_days`` late.
 
@@ -146,7 +150,7 @@ def start_daily_sales(
     of ``order_date + late_days + 1``.  The rule depends only on the row
     itself, so the result does not depend on arrival order or batching.
     """
-    orders = _source(spark, landing, LOADED_ORDERS, files_per_batch, pattern)
+    orders = stream_source(spark, landing, LOADED_ORDERS, files_per_batch)
     on_time = F.col("order_date").isNotNull() & (
         F.unix_micros("ingested_at") < utc_midnight_micros(F.col("order_date"), late_days + 1)
     )
@@ -156,7 +160,7 @@ def start_daily_sales(
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("sales").cast("decimal(38,2)").alias("sales"))
     )
     writer = daily.writeStream.outputMode("update").foreachBatch(batch_log_writer(log))
-    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
+    return trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def read_daily_sales(spark: SparkSession, log: str) -> DataFrame:
@@ -170,13 +174,12 @@ def start_customer_last_order(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
-    pattern: str | None = None,
 ) -> StreamingQuery:
     """Keep each customer's latest order date as state; a late row with an older date changes nothing."""
-    orders = _source(spark, landing, LOADED_ORDERS, files_per_batch, pattern)
+    orders = stream_source(spark, landing, LOADED_ORDERS, files_per_batch)
     last = orders.groupBy("customer_name").agg(F.max("order_date").alias("last_order_date"))
     writer = last.writeStream.outputMode("update").foreachBatch(batch_log_writer(log))
-    return _trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
+    return trigger(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 def read_customer_last_order(spark: SparkSession, log: str) -> DataFrame:

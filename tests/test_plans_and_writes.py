@@ -9,12 +9,12 @@ import tempfile
 
 import pytest
 
-from grocerlens.operators import products
+from grocerlens.operators import dashboard, products
 from grocerlens.operators.corrections import merge_order_corrections
 from grocerlens.operators.features import enrich_orders
 from grocerlens.plans import export, publish, refresh
 from grocerlens.sources import feed
-from grocerlens.sources.tables import read_corrections, read_feed, read_orders
+from grocerlens.sources.tables import LOADED_ORDERS, read_corrections, read_feed, read_orders
 
 from .conftest import as_rows
 from .test_reference_sql import ORDER_REPORTS
@@ -99,3 +99,18 @@ def test_merge_updates_the_published_table_and_a_rerun_changes_nothing(spark, od
     assert as_rows(publish.merge_into_published(changes, target, f"{folder}/staging").collect()) == first
     expected = merge_order_corrections(read_orders(spark, odd), changes)
     assert as_rows(publish.read_published(spark, target).select(*expected.columns).collect()) == as_rows(expected.collect())
+
+
+def test_exported_rows_are_counted_as_written(spark):
+    # Made-up names with everything that CSV has to quote.
+    names = ["Ann\nLee", 'Bob "B" Ray', "a,b", "back\\slash", 'quote at end "', "line\r\nend", None, ""]
+    reports = {"names": spark.createDataFrame([(n, i) for i, n in enumerate(names)], "customer string, n int")}
+    folder = tempfile.mkdtemp(prefix="export-")
+    assert [tuple(r) for r in export.export_reports(reports, folder).collect()] == [("names", len(names))]
+    read = {int(r.n): r.customer for r in export.read_csv(spark, f"{folder}/names").collect()}
+    assert [read[i] for i in range(5)] == names[:5]
+
+
+def test_dashboard_without_orders_has_its_kpi_row(spark):
+    rows = dashboard.master_dashboard(spark.createDataFrame([], LOADED_ORDERS)).collect()
+    assert [tuple(r) for r in rows] == [("KPIs", "Overall", None, None, None, 0)]
