@@ -26,7 +26,7 @@ from grocerlens.session import checkpointed
 
 LONGEST = 4
 #: Words that a task sorts at a time, and words of a range, about.
-BLOCK_WORDS, RANGE_WORDS = 1 << 21, 1 << 21
+BLOCK_WORDS, RANGE_WORDS = 3 << 19, 1 << 21
 #: Documents sampled to lay the borders of ranges; they affect the balance, never a count.
 BORDER_DOCUMENTS = 4000
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
@@ -82,7 +82,7 @@ class CountAutomaton:
             taken = _from_firsts(first[states], sizes)
             columns = [np.repeat(c, sizes) for c in columns] + [label[taken]]
             states = target[taken]
-        return np.stack(columns, axis=1), states
+        return np.stack(columns, axis=1), states.astype(np.int64)
 
     def packed(self) -> list:
         """Sizes of the levels, and all levels' labels, targets and transitions per state as bytes."""
@@ -93,15 +93,14 @@ class CountAutomaton:
     @classmethod
     def unpacked(cls, sizes: list[int], *levels: bytes) -> CountAutomaton:
         steps, states = np.cumsum(sizes[: LONGEST - 1]), np.cumsum(sizes[LONGEST:-1])
-        parts = (np.frombuffer(x, "<u4").astype(np.int64) for x in levels)
+        parts = (np.frombuffer(x, "<u4") for x in levels)
         labels, targets, degrees = (np.split(x, at) for x, at in zip(parts, (steps, steps, states), strict=True))
-        return cls(labels, targets, [np.concatenate([[0], np.cumsum(x)]) for x in degrees])
+        return cls(labels, targets, [np.concatenate([[0], np.cumsum(x, dtype=np.int64)]) for x in degrees])
 
 
 def _united(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different windows in order, with the counts of equal ones added up."""
-    pairs = windows.astype(np.uint64)
-    front, back = pairs[:, 0] << np.uint64(32) | pairs[:, 1], pairs[:, 2] << np.uint64(32) | pairs[:, 3]
+    front, back = (windows[:, c].astype(np.uint64) << np.uint64(32) | windows[:, c + 1].astype(np.uint64) for c in (0, 2))
     order = np.lexsort((back, front))
     front, back = front[order], back[order]
     new = np.ones(len(order), bool)
@@ -155,7 +154,7 @@ def _read(part: pa.RecordBatch) -> _Block:
     data = words.data[_from_firsts(words.starts[first], sizes)]
     bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     spelled = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    return _Block(hashes, np.minimum(ends - np.arange(len(ends)), LONGEST), distinct, spelled, langs.dictionary.take(pa.array(codes[first])))
+    return _Block(hashes, np.minimum(ends - np.arange(len(ends)), LONGEST).astype(np.uint8), distinct, spelled, langs.dictionary.take(pa.array(codes[first])))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
@@ -170,8 +169,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
         for part in slices(batch):
             held.append(_read(part))
             if sum(len(b.hashes) for b in held) >= BLOCK_WORDS:
-                yield whole()
-                held.clear()
+                held[:] = [whole()]
+                yield held.pop()
     if held:
         yield whole()
 
