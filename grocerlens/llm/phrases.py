@@ -26,7 +26,7 @@ from grocerlens.session import checkpointed
 
 LONGEST = 4
 #: Words that a task sorts at a time, and words of a range, about.
-BLOCK_WORDS, RANGE_WORDS = 3 << 19, 1 << 21
+BLOCK_WORDS, RANGE_WORDS = 3 << 18, 1 << 21
 #: Documents sampled to lay the borders of ranges; they affect the balance, never a count.
 BORDER_DOCUMENTS = 4000
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
@@ -85,15 +85,20 @@ class CountAutomaton:
         return np.stack(columns, axis=1), states.astype(np.int64)
 
     def packed(self) -> list:
-        """Sizes of the levels, and all levels' labels, targets and transitions per state as bytes."""
+        """Sizes of the levels, and all levels' labels, targets and transitions per state as bytes.
+
+        The last three sizes tell how many bytes the numbers of each take.
+        """
         degrees = [np.diff(first) for first in self.firsts]
+        arrays = [np.concatenate(x) for x in (self.labels, self.targets, degrees)]
+        widths = [2 if x.max(initial=0) < 1 << 16 else 4 for x in arrays]
         sizes = [len(x) for level in (self.labels, degrees) for x in level]
-        return [sizes, *(np.concatenate(x).astype("<u4").tobytes() for x in (self.labels, self.targets, degrees))]
+        return [sizes + widths, *(x.astype(f"<u{width}").tobytes() for x, width in zip(arrays, widths, strict=True))]
 
     @classmethod
     def unpacked(cls, sizes: list[int], *levels: bytes) -> CountAutomaton:
-        steps, states = np.cumsum(sizes[: LONGEST - 1]), np.cumsum(sizes[LONGEST:-1])
-        parts = (np.frombuffer(x, "<u4") for x in levels)
+        steps, states = np.cumsum(sizes[: LONGEST - 1]), np.cumsum(sizes[LONGEST : 2 * LONGEST - 1])
+        parts = (np.frombuffer(x, f"<u{width}").astype(np.uint32) for x, width in zip(levels, sizes[2 * LONGEST :], strict=True))
         labels, targets, degrees = (np.split(x, at) for x, at in zip(parts, (steps, steps, states), strict=True))
         return cls(labels, targets, [np.concatenate([[0], np.cumsum(x, dtype=np.int64)]) for x in degrees])
 
