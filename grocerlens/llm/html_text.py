@@ -45,6 +45,12 @@ _ASIDE_NAMES = set(
     "signup login search widget pagination pager".split()
 )
 
+#: Names that begin so tell what a page has besides, not what the element is.
+_BESIDES = {"with", "has", "no", "without"}
+#: With one of these, a header is that of the article.
+_OF_ARTICLE = {"article", "post", "entry", "content", "story", "text"}
+_NOT_NAMED, _PART_NAMED, _NAMED = range(3)
+
 
 @dataclass
 class _Element:
@@ -52,7 +58,7 @@ class _Element:
     path: str
     aside: bool
     parent: _Element | None
-    named_aside: bool = False
+    named_aside: int = _NOT_NAMED
     holds_article: bool = False
     length: int = 0
     weight: float = 0.0
@@ -71,10 +77,20 @@ def _is_aside(tag: str, parent: _Element) -> bool:
     return tag in _ASIDE or (tag == "header" and "/article" not in parent.path and "/main" not in parent.path)
 
 
-def _called_aside(attributes: str) -> bool:
-    """Whether a whole class, id or role is an aside's; ``with-sidebar`` or ``article-header`` is none."""
-    names = " ".join("".join(groups) for groups in _NAMES.findall(attributes)) if "=" in attributes else ""
-    return not _ASIDE_NAMES.isdisjoint(names.lower().split())
+def _called_aside(attributes: str) -> int:
+    """Whether a class, id or role is an aside's as a whole, or a part of it is (``ad-slot``); ``with-sidebar`` or ``article-header`` is none."""
+    if "=" not in attributes:
+        return _NOT_NAMED
+    names = " ".join("".join(groups) for groups in _NAMES.findall(attributes)).lower().split()
+    if not _ASIDE_NAMES.isdisjoint(names):
+        return _NAMED
+    for parts in (re.split("[-_]+", name) for name in names):
+        asides = _ASIDE_NAMES.intersection(parts)
+        if not _OF_ARTICLE.isdisjoint(parts):
+            asides.discard("header")
+        if asides and parts[0] not in _BESIDES:
+            return _PART_NAMED
+    return _NOT_NAMED
 
 
 def _up(element: _Element | None) -> Iterator[_Element]:
@@ -115,17 +131,20 @@ def _pieces(html: str) -> list[_Piece]:
             if tag in _ENDS_ITSELF:
                 at = _closed(at, _ENDS_ITSELF[tag], None)
             called = _called_aside(attributes)
-            if tag in ("article", "main") and not called:
+            if tag in ("article", "main") and called != _NAMED:
                 for element in _up(at):
                     element.holds_article = True
-            named = called and tag not in ("html", "body", "main", "article")
+            named = called if tag not in ("html", "body", "main", "article") else _NOT_NAMED
             at = _Element(tag, f"{at.path}/{tag}", at.aside or _is_aside(tag, at), at, named)
     read(len(html))
     return _without_named_asides(pieces)
 
 
 def _without_named_asides(pieces: list[_Piece]) -> list[_Piece]:
-    """Drop parts by their names, but for those that hold the article element or, where there is none, most of the text."""
+    """Drop parts by their names, but for those that hold the article element or, where there is none, most of the text.
+
+    Inside an article, a part of a name isn't enough to drop most of the text either.
+    """
     marked = any(e.holds_article for p in pieces for e in _up(p.element))
     total = 0
     for piece in pieces:
@@ -133,7 +152,12 @@ def _without_named_asides(pieces: list[_Piece]) -> list[_Piece]:
         total += size
         for element in _up(piece.element):
             element.length += size
-    return [p for p in pieces if not any(e.named_aside and not e.holds_article and (marked or 2 * e.length <= total) for e in _up(p.element))]
+
+    def goes(element: _Element) -> bool:
+        certain = marked and (element.named_aside == _NAMED or "/article" not in element.path)
+        return element.named_aside != _NOT_NAMED and not element.holds_article and (certain or 2 * element.length <= total)
+
+    return [p for p in pieces if not any(map(goes, _up(p.element)))]
 
 
 def _closed(at: _Element, ended: set[str], through: set[str] | None) -> _Element:
@@ -189,7 +213,8 @@ def main_text(html: str | None) -> str:
     article = _whole_article(article, pieces)
     linked: dict[int, int] = defaultdict(int)
     length: dict[int, int] = defaultdict(int)
-    inside = [p for p in pieces if _within(p.element, article)]
+    main = next((e for e in _up(article) if e.tag == "main"), None)
+    inside = [p for p in pieces if _within(p.element, article) or (main is not None and _is_title(p.element) and _within(p.element, main))]
     for piece in inside:
         top = _list_of(piece.element)
         length[top] += len(piece.text.strip())
@@ -217,6 +242,11 @@ def _whole_article(part: _Element, pieces: list[_Piece]) -> _Element:
     return found
 
 
+def _is_title(element: _Element) -> bool:
+    """Whether this is the page's main heading, outside any article."""
+    return "/h1" in element.path and "/article" not in element.path
+
+
 def _within(element: _Element | None, article: _Element) -> bool:
     while element is not None and element is not article:
         element = element.parent

@@ -203,6 +203,22 @@ def test_clauses_weigh_targets_negations_and_reports():
     assert score("not today. idiots") == 4.0
 
 
+def test_main_text_leaves_out_parts_with_compound_names():
+    # Pages made up for the test.
+    article = "<article><p>Apples are red, green, and sometimes yellow.</p></article>"
+    for name in ("ad-slot", "promo-box", "cookie-banner", "comment-list", "site-header", "site_footer", "top-ad wide"):
+        other = f"<div class='{name}'>" + "<p>This is long, it has signs, and it isn't the article.</p>" * 5 + "</div>"
+        for page in (f"<body>{other}{article}</body>", f"<body>{article}{other}</body>", f"<main>{article}{other}</main>"):
+            assert html_text.main_text(page) == "Apples are red, green, and sometimes yellow."
+    inside = article.replace("<p>", "<div class=comments-on><p>").replace("</article>", "</div></article>")
+    assert html_text.main_text(inside) == "Apples are red, green, and sometimes yellow."
+
+
+def test_main_text_has_the_heading_beside_the_article():
+    page = "<body><h1>Site</h1><main><h1>Fruit</h1><article><p>Apples are red, green, and sometimes yellow.</p></article></main></body>"
+    assert html_text.main_text(page) == "Fruit Apples are red, green, and sometimes yellow."
+
+
 def test_toxicity_on_held_out_labels(spark, nothing):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
