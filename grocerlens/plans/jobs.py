@@ -29,6 +29,7 @@ from grocerlens.operators import (
     order_waits,
     products,
     quality,
+    report_deltas,
     returning,
     segmentation,
     sketches,
@@ -116,6 +117,16 @@ def run_orders_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_known.orders_as_known(read_orders(spark, data_dir), read_corrections(spark, data_dir))
 
 
+def run_report_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the loaded orders' totals, add the corrections to them, and return what each day of corrections moved."""
+    out = output_folder(spark, "report_deltas", data_dir)
+    loaded = read_orders(spark, data_dir)
+    report_deltas.city_month_totals(corrections.keyed_orders(loaded)).write.mode("overwrite").parquet(f"{out}/loaded")
+    deltas = report_deltas.report_deltas(loaded, read_corrections(spark, data_dir))
+    report_deltas.update_totals(deltas, out)
+    return spark.read.schema(deltas.schema).parquet(f"{out}/deltas").select(deltas.columns)
+
+
 def run_time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_waits.time_to_next_order(read_orders(spark, data_dir))
 
