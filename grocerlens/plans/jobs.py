@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grocerlens.operators import (
     as_known,
     baskets,
+    category_sequences,
     corrections,
     customers,
     dashboard,
@@ -131,6 +132,10 @@ def run_time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_waits.time_to_next_order(read_orders(spark, data_dir))
 
 
+def run_category_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_sequences.category_sequences(read_orders(spark, data_dir))
+
+
 def run_customer_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_matches.customer_name_matches(read_orders(spark, data_dir))
 

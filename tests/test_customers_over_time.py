@@ -10,6 +10,7 @@ import pytest
 
 from grocerlens.functions.text import fold_text
 from grocerlens.operators.as_known import ORDERS_AS_KNOWN_SQL, orders_as_known
+from grocerlens.operators.category_sequences import category_sequences
 from grocerlens.operators.name_matches import customer_name_matches
 from grocerlens.operators.order_waits import time_to_next_order
 from grocerlens.sources.tables import CHANGE_EVENTS, LOADED_ORDERS, read_corrections, read_orders
@@ -97,3 +98,27 @@ def test_customer_name_matches(spark, request, folder):
     found = [tuple(r) for r in customer_name_matches(df).collect()]
     expected = plain_matches([r.customer_name for r in df.select("customer_name").collect()])
     assert len(found) == len(expected) and set(found) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_category_sequences(spark, request, folder):
+    df = read_orders(spark, request.getfixturevalue(folder))
+    held = defaultdict(lambda: defaultdict(set))
+    for name, category, day in df.select("customer_name", "category", "order_date").collect():
+        if day and fold_text(name) and fold_text(category):
+            held[fold_text(name)][day].add(fold_text(category))
+    steps, customers, first, following, total = Counter(), defaultdict(set), Counter(), Counter(), 0
+    for name, days in held.items():
+        ordered = [days[d] for d in sorted(days)]
+        for earlier, later in zip(ordered, ordered[1:]):
+            total += 1
+            first.update(earlier)
+            following.update(later)
+            for pair in ((a, b) for a in earlier for b in later):
+                steps[pair] += 1
+                customers[pair].add(name)
+    found = category_sequences(df).collect()
+    assert {(r.first_category, r.next_category): (r.steps, r.customers) for r in found} == {p: (n, len(customers[p])) for p, n in steps.items()}
+    for r in found:
+        share = r.steps / first[r.first_category]
+        assert (r.next_share, r.lift) == pytest.approx((share, share * total / following[r.next_category]))
