@@ -1,9 +1,9 @@
 """Continuous jobs over landing folders of Parquet files.
 
 Each ``start_*`` function wires a streaming query and returns it started;
-``landing`` is a folder of Parquet files or a pattern for its
-path, as :func:`table_landing` gives for a table; pass ``available_now=False`` to keep it running on a processing-time
-trigger instead of stopping once the folder is caught up.  Progress (source
+``landing`` is a folder of Parquet files or a pattern for its path, as
+:func:`table_landing` gives for a table; pass ``available_now=False`` to keep it
+running on a processing-time trigger instead of stopping once the folder is caught up.  Progress (source
 offsets, aggregation state) lives in the checkpoint folder, so stopping and
 starting again with the same paths resumes where the query left off.
 
