@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,3 +44,8 @@ def folded(col: str | Column) -> Column:
 
     fold_column = F.pandas_udf(fold_series, T.StringType()).asNondeterministic()
     return fold_column(F.col(col) if isinstance(col, str) else col)
+
+
+def folded_spellings(df: DataFrame, column: str, key: str) -> DataFrame:
+    """Each stored spelling of ``column`` with its folded ``key``; spellings without one are left out."""
+    return df.select(column).distinct().withColumn(key, folded(column)).where(F.col(key) != "")

@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grocerlens.functions.text import folded
+from grocerlens.functions.text import folded_spellings
 from grocerlens.session import checkpointed
 
 
-def _spellings(df: DataFrame, column: str, key: str) -> DataFrame:
-    """Each stored spelling with its folded key; spellings without one are left out."""
-    return df.select(column).distinct().withColumn(key, folded(column)).where(F.col(key) != "")
-
-
 def category_steps(df: DataFrame) -> DataFrame:
     """``customer_key`` and the categories of two order days in a row, ``earlier`` and ``later``.
 
@@ -21,7 +16,7 @@ def category_steps(df: DataFrame) -> DataFrame:
     one with very many orders has a row for each day and category at most.
     """
     bought = df.where("order_date IS NOT NULL").select("customer_name", "category", "order_date").distinct()
-    keyed = bought.join(_spellings(df, "category", "category_key"), "category").join(_spellings(df, "customer_name", "customer_key"), "customer_name")
+    keyed = bought.join(folded_spellings(df, "category", "category_key"), "category").join(folded_spellings(df, "customer_name", "customer_key"), "customer_name")
     days = keyed.groupBy("customer_key", "order_date").agg(F.collect_set("category_key").alias("earlier"))
     later = F.lead("earlier").over(Window.partitionBy("customer_key").orderBy("order_date"))
     return days.select("customer_key", "earlier", later.alias("later")).where("later IS NOT NULL")

@@ -10,9 +10,11 @@ output there, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grocerlens.operators import (
     as_known,
@@ -21,6 +23,7 @@ from grocerlens.operators import (
     corrections,
     customers,
     dashboard,
+    discount_effect,
     distributions,
     features,
     forecast,
@@ -28,10 +31,13 @@ from grocerlens.operators import (
     margins,
     name_matches,
     order_waits,
+    outliers,
+    period_customers,
     products,
     quality,
     report_deltas,
     returning,
+    sales_breaks,
     segmentation,
     sketches,
     trends,
@@ -471,6 +477,15 @@ def run_customer_return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return returning.customer_return_scores(read_orders(spark, data_dir))
 
 
+def run_customers_in_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Starts the summary with all orders but those of the latest month, adds these, and answers from the summary alone."""
+    orders, summary = read_orders(spark, data_dir), output_folder(spark, "customers_in_any_period", data_dir)
+    latest = orders.agg(F.max("order_date")).first()[0] or dt.date(1970, 1, 1)
+    period_customers.add_to_summary(orders.where(F.col("order_date") < latest.replace(day=1)), summary, start_anew=True)
+    period_customers.add_to_summary(orders.where(F.col("order_date") >= latest.replace(day=1)), summary)
+    return period_customers.yearly_customers_by_month(spark.read.parquet(summary))
+
+
 # -- baskets -----------------------------------------------------------------
 
 
@@ -490,6 +505,21 @@ def run_festive_stock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.festive_stock_plan(read_orders(spark, data_dir), read_order_items(spark, data_dir))
 
 
+# -- unusual orders and changes ----------------------------------------------
+
+
+def run_order_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outliers.order_outliers(read_orders(spark, data_dir))
+
+
+def run_discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discount_effect.discount_effect(read_orders(spark, data_dir))
+
+
+def run_sales_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_breaks.sales_breaks(read_orders(spark, data_dir))
+
+
 # -- dashboard and sketches --------------------------------------------------
 
 
