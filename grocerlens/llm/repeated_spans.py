@@ -142,10 +142,16 @@ def remove_repeats(docs: DataFrame, window: int = 20, run: int = 10) -> DataFram
 def cut_repeats(docs: DataFrame, window: int = 20, run: int = 10) -> DataFrame:
     """``docs`` with all their columns, the ``text`` as :func:`remove_repeats` leaves it.
 
-    A column ``n_chars`` is set to the new length.  Texts that lose every word stay as empty texts.
+    A column ``n_chars`` is set to the new length; all others come back as they were, whatever
+    their names.  Texts that lose every word stay as empty texts.
     """
-    cut = _remove(docs, window, run).select(*docs.columns)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    carried = [F.struct(*(F.col(f"`{c}`") for c in others)).alias("others")] if others else []
+    cut = _remove(docs.select("doc_id", "text", *carried), window, run)
+    columns = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in others:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def _remove(docs: DataFrame, window: int, run: int) -> DataFrame:
@@ -155,7 +161,6 @@ def _remove(docs: DataFrame, window: int, run: int) -> DataFrame:
     repeated = anchors.withColumn("n", everywhere).where("salt <> 0 OR n > 1").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     # Both joins deal the same columns out alike, so that Spark can use one shuffle of the texts for both.
     made = T.StructType.fromDDL("n_words long, n_removed long, removed array<struct<first: int, end: int>>")
-    docs = docs.select([c for c in docs.columns if c not in (*made.names, "anchors", "spans")])
     windows = docs.join(repeated, "doc_id", "left").mapInArrow(
         partial(_window_rows, window=window, run=run), "hash long, salt int, doc_id long, start int, windows int"
     )
