@@ -40,23 +40,22 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float], new_we
     where the record goes once one more shard of ``new_weight`` is there: its old
     shard or the new one.  Rows with equal keys share a shard and have slots of
     their own; rows without a key all go to the shard that a NULL hashes to.
+    Columns that the records have under these three names are replaced.
     """
-    names = {"shard", "slot", "grown_shard", "_part", "_before"} & set(records.columns)
-    if names:
-        raise ValueError(f"records already have columns {sorted(names)}")
     # All columns that can be hashed, so that the rows of a frequent key are numbered in many parts.
     spread = [F.col(f"`{field.name}`") for field in records.schema if not re.search("map<|variant", field.dataType.simpleString())]
-    placed = records.withColumns(
-        {
-            "shard": shard_of(F.col(key), weights),
-            "grown_shard": shard_of(F.col(key), [*weights, new_weight]),
-            "_part": F.pmod(F.xxhash64(*spread, F.lit("slot")), F.lit(NUMBERING_PARTS)).cast("int"),
-        }
+    kept = [F.col(f"`{c}`") for c in records.columns if c not in ("shard", "slot", "grown_shard")]
+    placed = records.select(
+        F.struct(*kept).alias("record"),
+        F.col(f"`{key}`").alias("key"),
+        shard_of(F.col(f"`{key}`"), weights).alias("shard"),
+        shard_of(F.col(f"`{key}`"), [*weights, new_weight]).alias("grown_shard"),
+        F.pmod(F.xxhash64(*spread, F.lit("slot")), F.lit(NUMBERING_PARTS)).cast("int").alias("part"),
     )
     # Counts per shard and part: at most NUMBERING_PARTS rows for each shard, whatever the input.
-    counts = placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("size"))
-    earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("shard", "_part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("shard", "_part").orderBy(key)) - 1
-    numbered = placed.withColumn("slot", within.cast("long")).join(F.broadcast(before), ["shard", "_part"])
-    return numbered.select(*records.columns, "shard", (F.col("slot") + F.col("_before")).alias("slot"), "grown_shard")
+    counts = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("shard", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("key")) - 1
+    numbered = placed.withColumn("slot", within.cast("long")).join(F.broadcast(before), ["shard", "part"])
+    return numbered.select("record.*", "shard", (F.col("slot") + F.col("before")).alias("slot"), "grown_shard")
