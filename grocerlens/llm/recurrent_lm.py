@@ -3,8 +3,10 @@
 The model predicts each word from a state that a gated recurrent unit carries
 through the whole document.  Its output softmax is factored: first the class of
 the next word, then the word in its class.  Frequent words have classes of
-their own with a softmax over their words; all others are classed by their
-ending, and inside such a class the corpus counts decide.
+their own with a softmax over their words.  All others, however many, are classed
+by their ending; inside such a class the model goes down a tree, turning left or
+right by the state, to the leaf of the word's hash.  Words that share a leaf share
+what is learned about them, and the corpus counts tell them apart.
 
 Counts and the recurrent part both learn from every training document.  The
 documents are dealt to copies of the model, more of them for a larger corpus;
@@ -32,26 +34,36 @@ from grocerlens.session import checkpointed
 
 #: Frequent words with outputs of their own, and how many of them share a class.
 FREQUENT, PER_CLASS = 512, 32
-#: Classes of the other words, by ending.
-ENDINGS = 16
+#: Classes of the other words, by ending, and the turns on the way to a leaf of their trees.
+ENDINGS, DEPTH = 16, 8
+LEAVES = ENDINGS << DEPTH
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 COUNTED_IN_TASKS = 1 << 18
 #: Tokens that one copy of the model learns from in all rounds, about.
 TOKENS_PER_COPY = 1 << 21
 HIDDEN, LANES, WINDOW = 8, 256, 32
 _CLASSES = FREQUENT // PER_CLASS + ENDINGS
-_START = FREQUENT + ENDINGS  # the input before the first word
+_START = FREQUENT + LEAVES  # the input before the first word
 _LEADING = 20
 _BEHIND_LEADING = np.uint64(64 - _LEADING)
 _LARGEST = np.float32(60)  # outputs beyond it are cut off, so that their exponentials can be added up
 _END_WORD = np.uint64(1)  # stands for the end of a text among the hashes of words
+# By leaf, the forks on the way down and whether the way turns right there; a tree's forks are numbered from 1, row by row.
+_BELOW = (1 << DEPTH) + np.arange(1 << DEPTH)[:, None] >> np.arange(DEPTH, -1, -1)
+_FORKS = (np.arange(ENDINGS)[:, None, None] * (1 << DEPTH) + _BELOW[:, :-1]).reshape(LEAVES, DEPTH)
+_RIGHT = np.tile(_BELOW[:, 1:] & 1, (ENDINGS, 1)).astype(np.float32)
+_WRONG = 1 - 2 * _RIGHT
+_LARGEST_TURN = np.float32(80 / DEPTH)  # so that the product of a way's exponentials is finite
 
 
 # -- the model ---------------------------------------------------------------
 
 
-def new_weights(seed: int = 5) -> dict[str, np.ndarray]:
-    """Small random weights: inputs, recurrence, classes, and words in their classes."""
+def new_weights(seed: int = 5, shares: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Small random weights: inputs, recurrence, classes, words in their classes, and forks of the trees.
+
+    The forks begin with the odds that the ``shares`` of their leaves give, or with even ones.
+    """
     rng = np.random.default_rng(seed)
     shapes = {
         "inputs": (_START + 1, 3 * HIDDEN),
@@ -60,8 +72,16 @@ def new_weights(seed: int = 5) -> dict[str, np.ndarray]:
         "class_bias": (_CLASSES,),
         "words": (FREQUENT, HIDDEN),
         "word_bias": (FREQUENT,),
+        "forks": (LEAVES, HIDDEN),
+        "fork_bias": (LEAVES,),
     }
-    return {k: (rng.standard_normal(s) * (0.0 if k.endswith("bias") else 0.15)).astype(np.float32) for k, s in shapes.items()}
+    w = {k: (rng.standard_normal(s) * (0.0 if k.endswith("bias") else 0.15)).astype(np.float32) for k, s in shapes.items()}
+    w["forks"] *= 0  # what the counts say holds until more is learned
+    if shares is not None:
+        right, left = (np.bincount(_FORKS.ravel(), (side * shares[:, None]).ravel(), LEAVES) for side in (_RIGHT, 1 - _RIGHT))
+        forks = np.unique(_FORKS)
+        w["fork_bias"][forks] = np.log(right[forks] / left[forks])
+    return w
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -111,7 +131,19 @@ def _by_class(targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
 
 def _class_of(targets: np.ndarray) -> np.ndarray:
     """Frequent words by rank; the endings' classes follow them."""
-    return np.where(targets < FREQUENT, targets // PER_CLASS, targets - FREQUENT + FREQUENT // PER_CLASS)
+    return np.where(targets < FREQUENT, targets // PER_CLASS, (targets - FREQUENT >> DEPTH) + FREQUENT // PER_CLASS)
+
+
+def _turns(w: dict[str, np.ndarray], states: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """On the way to each leaf: the forks, their weights, their outputs for turning right, and the log probability of the way."""
+    forks = _FORKS.take(leaves, 0)
+    weights = w["forks"].take(forks, 0)
+    outputs = np.einsum("tdh,th->td", weights, states)
+    outputs += w["fork_bias"].take(forks)
+    np.clip(outputs, -_LARGEST_TURN, _LARGEST_TURN, out=outputs)
+    ways = np.exp(outputs * _WRONG.take(leaves, 0))
+    ways += 1
+    return forks, weights, outputs, -np.log(np.multiply.reduce(ways, axis=1))
 
 
 def _chosen_logs(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -123,13 +155,15 @@ def _chosen_logs(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 
 def log_probabilities(w: dict[str, np.ndarray], states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log probability of each target: its class and, for frequent words, the word."""
+    """Natural log probability of each target: its class, and in it the frequent word or the leaf."""
     outputs = states @ w["classes"]
     outputs += w["class_bias"]
     found = _chosen_logs(outputs, _class_of(targets)).astype(np.float64)
     for words, places in _by_class(targets):
         outputs = states[places] @ w["words"][words].T + w["word_bias"][words]
         found[places] += _chosen_logs(outputs, targets[places] - words.start)
+    places = np.flatnonzero(targets >= FREQUENT)
+    found[places] += _turns(w, states[places], targets[places] - FREQUENT)[3]
     return found
 
 
@@ -152,6 +186,16 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray,
         loss += _errors(error, wanted[places] - words.start)
         g["words"][words], g["word_bias"][words] = error.T @ given / n, error.sum(0) / n
         back[places] += error @ w["words"][words]
+    places = np.flatnonzero(wanted >= FREQUENT)
+    given, leaves = seen[places], wanted[places] - FREQUENT
+    forks, weights, outputs, logs = _turns(w, given, leaves)
+    error = _sigmoid(outputs) - _RIGHT.take(leaves, 0)
+    loss -= float(logs.sum())
+    back[places] += np.einsum("td,tdh->th", error, weights)
+    forks = forks.ravel()
+    g["fork_bias"][:] = np.bincount(forks, error.ravel(), LEAVES) / n
+    for k in range(HIDDEN):
+        g["forks"][:, k] = np.bincount(forks, (error * given[:, k, None]).ravel(), LEAVES) / n
     from_output = np.zeros_like(states)
     from_output[counted] = back / n
     size, carried = HIDDEN, np.zeros_like(state)
@@ -229,11 +273,19 @@ def train(w: dict[str, np.ndarray], tokens: np.ndarray, lengths: np.ndarray, rat
     for turn, (part, there) in enumerate(dealt.windows(), 1):
         state = state[: part.shape[1]]
         g, state, _ = gradients(w, np.where(there, inputs[part], _START), np.where(there, tokens[part], -1), state)
-        for k in w:
-            first[k] += 0.1 * (g[k] - first[k])
-            second[k] += 0.01 * (g[k] * g[k] - second[k])
-            step = first[k] / (1 - 0.9**turn) / (np.sqrt(second[k] / (1 - 0.99**turn)) + 1e-6)
-            w[k] -= np.float32(rate) * step.astype(np.float32)
+        for k, step in g.items():  # in place, since the tables are large
+            step *= 0.1
+            first[k] *= 0.9
+            first[k] += step
+            step *= step
+            second[k] *= 0.99
+            second[k] += step
+            np.sqrt(second[k], out=step)
+            step *= (1 - 0.99**turn) ** -0.5
+            step += 1e-6
+            np.divide(first[k], step, out=step)
+            step *= rate / (1 - 0.9**turn)
+            w[k] -= step
     return w
 
 
@@ -272,7 +324,12 @@ class Vocabulary:
     ranks: np.ndarray
     total: int
     distinct: int
-    by_ending: np.ndarray  # tokens and distinct words of each ending beyond the frequent words
+    by_leaf: np.ndarray  # tokens and distinct words of each leaf, without the frequent words
+
+    @property
+    def shares(self) -> np.ndarray:
+        """Smoothed tokens of each leaf."""
+        return self.by_leaf[:, 0] + 0.5 * (self.by_leaf[:, 1] + 1)
 
     def __post_init__(self) -> None:
         #: Where the words with the same leading bits begin: a few at most, since hashes are spread evenly.
@@ -332,11 +389,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows()
 
 
+def _leaves(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """The leaf of each word: its ending's tree, and in that the leading bits of its hash."""
+    return endings.astype(np.int64) << DEPTH | (hashes >> np.uint64(64 - DEPTH)).astype(np.int64)
+
+
 def _numbered(vocabulary: Vocabulary, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Model tokens (rank of a frequent word, or its ending's number) and each token's place in the vocabulary (-1: not held here)."""
+    """Model tokens (rank of a frequent word, or any other word's leaf) and each token's place in the vocabulary (-1: not held here)."""
     at = vocabulary.find(hashes)
     ranks = np.where(at >= 0, vocabulary.ranks[at], FREQUENT)
-    return np.where(ranks < FREQUENT, ranks, FREQUENT + endings), at
+    return np.where(ranks < FREQUENT, ranks, FREQUENT + _leaves(hashes, endings)), at
 
 
 def _packed(w: dict[str, np.ndarray]) -> bytes:
@@ -385,16 +447,16 @@ def _score(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, w: dict[st
     # By place in the vocabulary, with a nought at the end for words that are not held here.
     logs = np.append(np.log10(vocabulary.counts + 0.5), 0.0)
     known = np.append(vocabulary.counts > 0, False)
-    # By model token: frequent words need no share in their class.
-    smoothed = np.concatenate([np.zeros(FREQUENT), np.log10(vocabulary.by_ending[:, 0] + 0.5 * (vocabulary.by_ending[:, 1] + 1))])
+    # By model token: frequent words need no share in a leaf.
+    smoothed = np.concatenate([np.zeros(FREQUENT), np.log10(vocabulary.shares)])
     for batch in batches:
         for part in slices(batch, most_bytes=8 << 20):
             hashes, endings, lengths = _tokens(part["text"])
             tokens, at = _numbered(vocabulary, hashes, endings)
             firsts = np.cumsum(lengths) - lengths
             counted = logs[at]
-            in_class = np.where(tokens >= FREQUENT, counted - smoothed[tokens], 0.0)
-            scores = document_scores(w, tokens, lengths) / np.log(10) + np.add.reduceat(in_class, firsts)
+            in_leaf = np.where(tokens >= FREQUENT, counted - smoothed[tokens], 0.0)
+            scores = document_scores(w, tokens, lengths) / np.log(10) + np.add.reduceat(in_leaf, firsts)
             base = np.add.reduceat(counted, firsts) - lengths * np.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1))
             rare = np.flatnonzero(at < 0)
             offsets = np.searchsorted(rare, np.append(firsts, len(hashes)))
@@ -412,7 +474,7 @@ def _score(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, w: dict[st
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    """The words held in tasks (a bounded number) and the totals, by one row for each ending."""
+    """The words held in tasks (a bounded number) and the totals, by one row for each leaf."""
     # Words by size of their count, sixteen steps for each doubling: only those that can be among the top are sorted.
     steps = F.floor(F.log2("n") * 16).cast("int")
     sizes = sorted(((r.step, r.words) for r in counts.groupBy(steps.alias("step")).agg(F.count(F.lit(1)).alias("words")).collect()), reverse=True)
@@ -423,16 +485,18 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
             break
     top = counts.where(steps >= least).orderBy(F.desc("n"), "word").limit(COUNTED_IN_TASKS).select("word", "ending", "n").toArrow()
     words, endings, n = (top[c].to_numpy() for c in ("word", "ending", "n"))
-    totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
-    by_ending = np.zeros((ENDINGS, 2))
+    leaf = F.col("ending") * (1 << DEPTH) + F.shiftrightunsigned("word", 64 - DEPTH)
+    totals = counts.groupBy(leaf.cast("int").alias("leaf")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
+    by_leaf = np.zeros((LEAVES, 2))
     for row in totals:
-        by_ending[row.ending] = row.n, row.words
-    total, distinct = (int(x) for x in by_ending.sum(axis=0))
-    np.subtract.at(by_ending[:, 0], endings[:FREQUENT], n[:FREQUENT])
-    np.subtract.at(by_ending[:, 1], endings[:FREQUENT], 1)
+        by_leaf[row.leaf] = row.n, row.words
+    total, distinct = (int(x) for x in by_leaf.sum(axis=0))
     words = words.view(np.uint64)
+    frequent = _leaves(words[:FREQUENT], endings[:FREQUENT])
+    np.subtract.at(by_leaf[:, 0], frequent, n[:FREQUENT])
+    np.subtract.at(by_leaf[:, 1], frequent, 1)
     order = np.argsort(words)
-    return Vocabulary(words[order], n[order], order, total, distinct, by_ending)
+    return Vocabulary(words[order], n[order], order, total, distinct, by_leaf)
 
 
 def score_documents(docs: DataFrame, teaches: Column, copies: int = 4, rounds: int = 2) -> DataFrame:
@@ -454,9 +518,9 @@ def score_documents(docs: DataFrame, teaches: Column, copies: int = 4, rounds: i
     counts = checkpointed(counted.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
     vocabulary = _vocabulary(counts)
     if not len(vocabulary.words):
-        vocabulary = Vocabulary(np.array([_END_WORD]), np.array([0]), np.array([0]), 0, 0, vocabulary.by_ending)
+        vocabulary = Vocabulary(np.array([_END_WORD]), np.array([0]), np.array([0]), 0, 0, vocabulary.by_leaf)
     spark = docs.sparkSession
-    weights = new_weights()
+    weights = new_weights(shares=vocabulary.shares)
     copies = max(copies, -(-vocabulary.total // TOKENS_PER_COPY))
     encoded = texts.where("teaches").select("text").mapInArrow(partial(_encode, vocabulary=vocabulary, rounds=rounds), "tokens binary, turn int")
     lessons = checkpointed(encoded.repartition(copies))

@@ -347,6 +347,22 @@ def test_language_model_gradients_match_small_steps():
         assert found[name][at] == pytest.approx((losses[0] - losses[1]) / 0.02, rel=0.02)
 
 
+def test_language_model_learns_which_rare_word_follows_another():
+    words = np.sort(np.random.default_rng(3).integers(2, 1 << 63, 2000).astype(np.uint64) * np.uint64(2))
+    vocabulary = recurrent_lm.Vocabulary(words, np.ones(2000, np.int64), np.arange(2000), 2000, 2000, np.ones((recurrent_lm.LEAVES, 2)))
+    rare = words[recurrent_lm.FREQUENT :]
+    tokens, _ = recurrent_lm._numbered(vocabulary, rare, np.full(len(rare), 5))
+    numbers = np.unique(tokens)
+    assert len(numbers) > 100  # though all have one ending
+
+    # Either of two words comes first, and each has its own word after it.
+    pairs = numbers[[3, 60, 90, 120]].reshape(2, 2)
+    lengths = np.full(4000, 2)
+    weights = recurrent_lm.train(recurrent_lm.new_weights(), np.tile(pairs.ravel(), 2000), lengths)
+    right, wrong = (recurrent_lm.document_scores(weights, np.array(text), np.array([2]))[0] for text in (pairs[0], [pairs[0, 0], pairs[1, 1]]))
+    assert right > wrong + 2
+
+
 def test_a_very_long_text_costs_memory_by_its_own_length():
     lengths = np.array([1_000_000, *[50] * 300])
     tracemalloc.start()
