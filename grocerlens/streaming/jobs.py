@@ -53,6 +53,10 @@ LAST_ORDER = T.StructType(
 )
 
 
+#: Bytes of files that a batch of the feed takes, about; a larger file is a batch of its own.
+FEED_BATCH_BYTES = 256 << 20
+
+
 def table_landing(spark: SparkSession, data_dir: str, name: str) -> str:
     """A path pattern under which a table's files can be streamed, be it one file or a folder of them.
 
@@ -64,10 +68,14 @@ def table_landing(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_source(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+def stream_source(
+    spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None, bytes_per_batch: int | None = None
+) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(landing)
 
 
@@ -80,11 +88,16 @@ def start_feed_ingest(
     landing: str,
     output: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Ingest feed files from ``landing``: typed orders to ``output/orders``, rejects to ``output/quarantine``."""
-    parsed = parse_feed_lines(stream_source(spark, landing, FEED_LINES, files_per_batch))
+    """Ingest feed files from ``landing``: typed orders to ``output/orders``, rejects to ``output/quarantine``.
+
+    Every batch looks through all state partitions, each of which reports to the
+    driver.  So batches are cut by size, unless ``files_per_batch`` is given: many
+    small files take no more of them than a few large ones.
+    """
+    parsed = parse_feed_lines(stream_source(spark, landing, FEED_LINES, files_per_batch, FEED_BATCH_BYTES))
     accepted = parsed.where(F.col("reason").isNull()).select(*BASE_COLUMNS).dropDuplicates(BASE_COLUMNS)
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     orders = trigger(

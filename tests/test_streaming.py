@@ -57,6 +57,18 @@ def test_feed_ingest_resumes_and_counts_each_record_once(spark):
     assert streams.read_ingested_orders(spark, out).count() == 3
 
 
+def test_small_feed_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-feed-")
+    for n in range(3):
+        # Made-up inbound lines for the test.
+        lines = [(f"in/{n}.csv", 1, HEADER, T0), (f"in/{n}.csv", 2, f"OD{n},Ann,Bakery,Bread,Ville,1-2-2017,North,10,0.1,2,S", T0)]
+        land(spark.createDataFrame(lines, FEED_LINES), f"{work}/landing")
+    for q in streams.start_feed_ingest(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt"):
+        run_until_caught_up(q)
+        assert [p["batchId"] for p in q.recentProgress if p["numInputRows"]] == [0]
+    assert streams.read_ingested_orders(spark, f"{work}/out").count() == 3
+
+
 def _change(change_id, order_id, op, at, sales=None):
     values = (
         ["Ann", "Bakery", "Bread", "Ville", dt.date(2017, 2, 1), "North", Decimal(sales), Decimal("0.1"),
