@@ -60,6 +60,14 @@ def test_publish_replaces_and_partitions_by_year(spark, sf01):
     assert spark.read.parquet(conflicts).count() > 0
 
 
+def test_years_are_written_whole_and_orders_are_not_sorted_by_customer(spark, sf01):
+    assert "ShuffledHashJoin" in physical_plan(enrich_orders(read_orders(spark, sf01)))
+    target = tempfile.mkdtemp(prefix="years-") + "/orders"
+    published = enrich_orders(read_orders(spark, sf01)).select(*publish.PUBLISHED_COLUMNS)
+    publish.write_by_year(published.repartition(6), target)
+    assert {len(glob.glob(f"{year}/*.parquet")) for year in glob.glob(f"{target}/order_year=*")} == {1}
+
+
 def test_export_overwrites_with_headers(spark, sf01):
     folder = tempfile.mkdtemp(prefix="export-")
     orders = read_orders(spark, sf01)
