@@ -65,19 +65,29 @@ def category_bundles(items: DataFrame) -> DataFrame:
 def product_bundles(items: DataFrame, min_share: str | Decimal = "0.001") -> DataFrame:
     """Every set of two or more products that at least ``min_share`` of all baskets hold, of any size.
 
-    Sets are found by frequent-pattern growth, which shares out the baskets by
-    their products and never lists candidate sets that do not occur.  ``lift``
-    is the set's share over the product of its products' own shares.
+    Pairs are counted first.  Larger sets are found by frequent-pattern growth, over
+    the baskets and products that can still be part of one: all pairs within such a
+    set are frequent too, so each of its products has two frequent partners in the
+    basket.  ``lift`` is the set's share over the product of its products' own shares.
     """
     held = checkpointed(baskets(items, "product").select("keys"))
     total = held.count()
-    least = Decimal(min_share)
+    least = Decimal(min_share) * total
+    often = F.col("orders") >= F.lit(least)
+    orders = F.count(F.lit(1)).alias("orders")
+    # Frequent products and pairs are few, whatever the number of baskets: their lists fit every task.
+    common = checkpointed(held.select(F.explode("keys").alias("_product")).groupBy("_product").agg(orders).where(often))
+    first, second = (F.broadcast(common.select(F.col("_product").alias(c))) for c in ("_a", "_b"))
+    following = F.slice("keys", F.col("_at") + 2, F.size("keys"))
+    ahead = held.where(F.size("keys") > 1).select("keys", F.posexplode("keys").alias("_at", "_a")).join(first, "_a")
+    pairs = checkpointed(ahead.select("_a", F.explode(following).alias("_b")).join(second, "_b").groupBy("_a", "_b").agg(orders).where(often))
+    rich = checkpointed(_with_partners(held, pairs))
     # A little below the limit, since the miner compares in doubles; the exact comparison follows.
-    miner = FPGrowth(itemsCol="keys", minSupport=float(least) * (1 - 1e-9))
-    found = checkpointed(miner.fit(held).freqItemsets.select(F.array_sort("items").alias("products"), F.col("freq").alias("orders")))
-    found = found.where(F.col("orders") >= F.lit(least * total))
-    shares = found.where(F.size("products") == 1).select(F.col("products")[0].alias("_product"), (F.col("orders") / total).alias("_share"))
-    sets = found.where(F.size("products") > 1)
+    support = min(1.0, float(least) / max(rich.count(), 1) * (1 - 1e-9))
+    mined = FPGrowth(itemsCol="keys", minSupport=support).fit(rich).freqItemsets
+    larger = mined.where(F.size("items") > 2).select(F.array_sort("items").alias("products"), F.col("freq").alias("orders")).where(often)
+    sets = checkpointed(pairs.select(F.array("_a", "_b").alias("products"), "orders").unionByName(larger))
+    shares = common.select("_product", (F.col("orders") / total).alias("_share"))
     chance = (
         sets.select("products", F.explode("products").alias("_product"))
         .join(shares, "_product")
@@ -88,6 +98,16 @@ def product_bundles(items: DataFrame, min_share: str | Decimal = "0.001") -> Dat
     return sets.join(chance, "products").select("products", "orders", share.alias("share"), (share / F.col("_chance")).alias("lift"))
 
 
+def _with_partners(held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The baskets cut to those products that form one of the ``pairs`` with two or more others; smaller ones are left out."""
+    both = pairs.select(F.explode(F.array(F.struct("_a", "_b"), F.struct(F.col("_b").alias("_a"), F.col("_a").alias("_b")))).alias("p"))
+    partners = F.broadcast(both.groupBy(F.col("p._a").alias("_a")).agg(F.collect_list("p._b").alias("_partners")))
+    numbered = held.where(F.size("keys") > 2).withColumn("_basket", F.monotonically_increasing_id())
+    kept = numbered.select("_basket", "keys", F.explode("keys").alias("_a")).join(partners, "_a")
+    kept = kept.where(F.size(F.array_intersect("keys", "_partners")) > 1)
+    return kept.groupBy("_basket").agg(F.collect_list("_a").alias("keys")).where(F.size("keys") > 2).select("keys")
+
+
 def basket_profile(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders, mean order value, profit and margin by the number of lines in the basket.
 

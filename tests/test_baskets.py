@@ -61,6 +61,18 @@ def test_product_bundles_of_any_size(spark, min_share):
         assert (r.share, r.lift) == pytest.approx((r.orders / len(held), lift))
 
 
+def test_only_baskets_that_can_hold_a_larger_bundle_are_mined(spark, monkeypatch):
+    # Made-up baskets: three products go together 20 times, and 500 baskets hold a common product and rare ones.
+    held = [["oil", "rice", "tea", f"rare {n}"] for n in range(20)] + [["oil", f"odd {n}", f"other {n}"] for n in range(500)]
+    items = spark.createDataFrame([(str(o), n, p, None, 1) for o, keys in enumerate(held) for n, p in enumerate(keys)], ITEMS)
+    mined, fit = [], baskets.FPGrowth.fit
+    monkeypatch.setattr(baskets.FPGrowth, "fit", lambda self, df: mined.extend(sorted(r["keys"]) for r in df.collect()) or fit(self, df))
+    found = {tuple(r.products): r.orders for r in baskets.product_bundles(items, "0.02").collect()}
+    assert found == {("oil", "rice"): 20, ("oil", "tea"): 20, ("rice", "tea"): 20, ("oil", "rice", "tea"): 20}
+    assert mined == [["oil", "rice", "tea"]] * 20
+    assert baskets.product_bundles(items.limit(0)).count() == 0
+
+
 def test_festive_stock_plan(spark):
     dates = {"1": "2019-10-05", "2": "2019-12-05", "3": "2019-03-05", "4": "2019-04-05", "5": "2019-05-05", "6": None}
     placed = orders(spark, [{"order_id": k, "order_date": v} for k, v in dates.items()] + [{"order_id": "1", "order_date": "2019-10-05"}])
