@@ -61,13 +61,15 @@ def customer_name_matches(df: DataFrame) -> DataFrame:
     """
     spellings = df.where("customer_name IS NOT NULL").groupBy("customer_name").agg(F.count(F.lit(1)).alias("n"))
     names = spellings.withColumn("name", folded("customer_name")).where("name <> ''").groupBy("name").agg(F.sum("n").alias("orders"))
-    entries = names.select("name", "orders", F.inline(_entries(F.col("name"))))
+    # A name has many entries, far more data than its row: they are listed by many tasks and never sent whole to each.
+    spread = names.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    entries = spread.select("name", "orders", F.inline(_entries(F.col("name"))))
     a, b = entries.alias("a"), entries.alias("b")
     shared = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("kind", "at", "text")]
     # Names that share a place are both shorter or longer than neither: each pair once, the earlier name first.
     same_length = (F.col("a.kind") != "added") & (F.col("a.name") < F.col("b.name"))
     one_more = (F.col("a.kind") == "added") & ~F.col("a.longer") & F.col("b.longer")
-    pairs = a.join(b, [*shared, same_length | one_more])
+    pairs = a.join(b.hint("merge"), [*shared, same_length | one_more])
     ahead = F.col("a.name") < F.col("b.name")
     first, second = F.struct("a.name", "a.orders"), F.struct("b.name", "b.orders")
     ordered = pairs.select(F.when(ahead, first).otherwise(second).alias("first"), F.when(ahead, second).otherwise(first).alias("second"))

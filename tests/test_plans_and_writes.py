@@ -12,6 +12,7 @@ import pytest
 from grocerlens.operators import dashboard, products
 from grocerlens.operators.corrections import merge_order_corrections
 from grocerlens.operators.features import enrich_orders
+from grocerlens.operators.name_matches import customer_name_matches
 from grocerlens.plans import export, publish, refresh
 from grocerlens.sources import feed
 from grocerlens.sources.tables import LOADED_ORDERS, read_corrections, read_feed, read_orders
@@ -68,6 +69,10 @@ def test_years_are_written_whole_and_orders_are_not_sorted_by_customer(spark, sf
     assert {len(glob.glob(f"{year}/*.parquet")) for year in glob.glob(f"{target}/order_year=*")} == {1}
 
 
+def test_name_entries_are_not_sent_whole_to_every_task(spark, sf01):
+    assert "BroadcastHashJoin" not in physical_plan(customer_name_matches(read_orders(spark, sf01)))
+
+
 def test_export_overwrites_with_headers(spark, sf01):
     folder = tempfile.mkdtemp(prefix="export-")
     orders = read_orders(spark, sf01)
